@@ -14,12 +14,18 @@ vocabulary, dense vectors as (id, vector).
 from __future__ import annotations
 
 import math
+import sys
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
+
+# Functions of this module run inside Python workers; ship them with the tasks so that
+# executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORE_SCHEMA = T.StructType([T.StructField("seed_id", T.LongType()),
                              T.StructField("work_id", T.LongType()),
