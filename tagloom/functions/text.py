@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 WHITESPACE = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
               r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
+# The same characters as a plain string, for trimming.
+WHITESPACE_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
+
 # Separator between tag names in the corpus tag string: space, vertical bar, space.
 TAG_SEPARATOR = " | "
 
@@ -60,7 +65,7 @@ def placeholder_summary_pattern(max_chars: int = SHORT_SUMMARY_CHARS) -> str:
 
 def strip(col: Column) -> Column:
     """Remove leading and trailing Unicode whitespace (no-break spaces included)."""
-    return F.regexp_replace(col, rf"\A{WHITESPACE}+|{WHITESPACE}+\z", "")
+    return F.btrim(col, F.lit(WHITESPACE_CHARS))
 
 
 def word_count(col: Column) -> Column:

@@ -48,15 +48,20 @@ DEFAULT_PARAMS = FeatureParams()
 def tag_tokens(corpus_df: DataFrame) -> DataFrame:
     """(work_id, position, token): lower-case tokens of each work's cleaned tags, from 1."""
     cleaned = cleaned_corpus(corpus_df).select("work_id", X.tag_tokens(F.col("clean_tags")).alias("t"))
-    return cleaned.select("work_id", F.posexplode("t").alias("pos", "token")).select(
-        "work_id", (F.col("pos") + 1).cast("int").alias("position"), "token")
+    # The outer generator keeps the optimizer from adding a non-empty filter below it, which
+    # would evaluate the whole cleaning expression a second time; the null row of an empty
+    # array is dropped after it.
+    return (cleaned.select("work_id", F.posexplode_outer("t").alias("pos", "token"))
+            .where(F.col("token").isNotNull())
+            .select("work_id", (F.col("pos") + 1).cast("int").alias("position"), "token"))
 
 
 def summary_ngrams(corpus_df: DataFrame) -> DataFrame:
     """(work_id, term, tf): unigram and bigram counts of each cleaned summary."""
     terms = cleaned_corpus(corpus_df).select(
-        "work_id", F.explode(X.with_bigrams(X.summary_tokens(F.col("clean_summary")))).alias("term"))
-    return terms.groupBy("work_id", "term").agg(F.count("*").cast("int").alias("tf"))
+        "work_id", F.explode_outer(X.with_bigrams(X.summary_tokens(F.col("clean_summary")))).alias("term"))
+    return (terms.where(F.col("term").isNotNull())
+            .groupBy("work_id", "term").agg(F.count("*").cast("int").alias("tf")))
 
 
 def _vocabulary(term_counts: DataFrame, term_col: str, count_col: str, min_df: int,
@@ -166,13 +171,19 @@ class FittedFeatures:
     hybrid: DataFrame
 
 
-def fit_features(corpus_df: DataFrame, params: FeatureParams = DEFAULT_PARAMS) -> FittedFeatures:
-    """Build all feature stages from a corpus."""
+def fit_features(corpus_df: DataFrame, params: FeatureParams = DEFAULT_PARAMS,
+                 keep=lambda df: df) -> FittedFeatures:
+    """Build all feature stages from a corpus.
+
+    ``keep`` is applied to the stages read more than once (the corpus and the per-work term
+    counts), for example to persist them while the model is written.
+    """
+    corpus_df = keep(corpus_df)
     n = corpus_df.count()
-    term_counts = tag_term_counts(corpus_df)
+    term_counts = keep(tag_term_counts(corpus_df))
     tvocab = tag_vocabulary(corpus_df, params, term_counts)
     tcounts = tag_counts(corpus_df, params, tvocab, term_counts)
-    grams = summary_ngrams(corpus_df)
+    grams = keep(summary_ngrams(corpus_df))
     svocab = summary_vocabulary(corpus_df, params, grams, n)
     tfidf = summary_tfidf(corpus_df, params, svocab, grams)
     meta = metadata_long(corpus_df)

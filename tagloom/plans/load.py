@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tagloom.functions import text as X
 from tagloom.operators import maintenance as MT
 from tagloom.schemas import RELATIONAL
-from tagloom.session import ensure_utc, run_dir
+from tagloom.session import Persisted, ensure_utc, run_dir
 from tagloom.sources import landing as L
 from tagloom.sources.store import VersionedStore
 from tagloom.sources.tables import read_table, relational
@@ -40,10 +40,11 @@ class LoadResult:
 
 
 def apply_records(works: DataFrame, tags: DataFrame, work_tags: DataFrame, latest: DataFrame,
-                  insert_at: dt.datetime | str) -> LoadResult:
+                  insert_at: dt.datetime | str, keep=lambda df: df) -> LoadResult:
     """Apply the latest landed version of each work in ``latest`` (object_key, stored_at,
-    body) to the three tables.  ``insert_at`` is a time or 'stored_at', the landing time."""
-    parsed = L.parse_objects(latest)
+    body) to the three tables.  ``insert_at`` is a time or 'stored_at', the landing time;
+    ``keep`` may persist the parsed records, which every output table reads."""
+    parsed = keep(L.parse_objects(latest))
     incoming = parsed.where(F.col("reason").isNull()).select(*L.record_columns(), "stored_at")
     quarantine = parsed.where(F.col("reason").isNotNull()).select(
         "object_key", "stored_at", "body", "reason")
@@ -57,14 +58,14 @@ def apply_records(works: DataFrame, tags: DataFrame, work_tags: DataFrame, lates
 
 def incremental_load(works: DataFrame, tags: DataFrame, work_tags: DataFrame,
                      objects: DataFrame, as_of: dt.datetime = WEEKLY_AS_OF,
-                     window: dt.timedelta = L.REFRESH_WINDOW) -> LoadResult:
+                     window: dt.timedelta = L.REFRESH_WINDOW, keep=lambda df: df) -> LoadResult:
     """The tables after loading every work landed within ``window`` before ``as_of``."""
     fresh = L.fresh_records(objects, as_of, window).select("work_id")
-    latest = L.latest_work_objects(objects, fresh)
+    latest = keep(L.latest_work_objects(objects, fresh))
     if latest.isEmpty():
         empty = objects.sparkSession.createDataFrame([], "object_key string, stored_at timestamp, body string, reason string")
         return LoadResult(works, tags, work_tags, empty, changed=False)
-    return apply_records(works, tags, work_tags, latest, as_of)
+    return apply_records(works, tags, work_tags, latest, as_of, keep)
 
 
 def current_tables(spark: SparkSession, store: VersionedStore,
@@ -82,17 +83,19 @@ def load_job(spark: SparkSession, objects: DataFrame, base: tuple[DataFrame, Dat
     result as a new version; nothing is published when no record is fresh."""
     store = VersionedStore(spark, root)
     works, tags, work_tags = current_tables(spark, store, base)
-    result = incremental_load(works, tags, work_tags, objects, as_of, window)
-    if result.changed:
-        store.write(result.tables())
+    with Persisted() as keep:
+        result = incremental_load(works, tags, work_tags, objects, as_of, window, keep)
+        if result.changed:
+            store.write(result.tables())
     return store
 
 
-def full_reload(objects: DataFrame, insert_at: dt.datetime = WEEKLY_AS_OF) -> LoadResult:
+def full_reload(objects: DataFrame, insert_at: dt.datetime = WEEKLY_AS_OF,
+                keep=lambda df: df) -> LoadResult:
     """Tables rebuilt from every valid landed version, as if replayed in stored_at order into
     empty tables: each work holds its latest valid version, every name ever listed is a tag,
     and each work links to the names of its latest valid version with a non-empty list."""
-    parsed = L.parse_objects(objects).where(F.col("reason").isNull())
+    parsed = keep(L.parse_objects(objects).where(F.col("reason").isNull()))
     fields = [c for c in L.record_columns() if c != "work_id"]
     latest = (parsed.groupBy("work_id")
               .agg(F.max(F.struct("stored_at", "body", *fields)).alias("m"))
@@ -149,7 +152,8 @@ def run_replace_work_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_full_reload(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = VersionedStore(spark, run_dir(spark, "tables"))
-    store.write(full_reload(_objects(spark, tables_dir)).tables())
+    with Persisted() as keep:
+        store.write(full_reload(_objects(spark, tables_dir), keep=keep).tables())
     return store.read("works", RELATIONAL["works"])
 
 
@@ -204,10 +208,11 @@ def run_raw_compact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_skip_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantine the rows that cannot be loaded; the valid rows go on with the declared
     19-field schema."""
-    parsed = L.parse_objects(_objects(spark, tables_dir))
     store = VersionedStore(spark, run_dir(spark, "validated"))
-    store.write({"valid": parsed.where(F.col("reason").isNull())
-                 .select("object_key", "stored_at", *L.record_columns()),
-                 "quarantine": parsed.where(F.col("reason").isNotNull())
-                 .select("object_key", "stored_at", "body", "reason")})
+    with Persisted() as keep:
+        parsed = keep(L.parse_objects(_objects(spark, tables_dir)))
+        store.write({"valid": parsed.where(F.col("reason").isNull())
+                     .select("object_key", "stored_at", *L.record_columns()),
+                     "quarantine": parsed.where(F.col("reason").isNotNull())
+                     .select("object_key", "stored_at", "body", "reason")})
     return store.read("quarantine")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagloom.functions.metadata import META_FEATURES
 from tagloom.operators import corpus as C
 from tagloom.operators import features as FE
-from tagloom.session import ensure_utc, run_dir
+from tagloom.session import Persisted, ensure_utc, run_dir
 from tagloom.sources.store import VersionedStore
 from tagloom.sources.tables import relational
 
@@ -36,8 +36,9 @@ def column_index(vocabulary: DataFrame, params: FE.FeatureParams) -> DataFrame:
     return ranked.unionByName(meta)
 
 
-def fit_model(corpus_df: DataFrame, params: FE.FeatureParams = FE.DEFAULT_PARAMS) -> dict[str, DataFrame]:
-    fitted = FE.fit_features(corpus_df, params)
+def fit_model(corpus_df: DataFrame, params: FE.FeatureParams = FE.DEFAULT_PARAMS,
+              keep=lambda df: df) -> dict[str, DataFrame]:
+    fitted = FE.fit_features(corpus_df, params, keep)
     vocab = FE.model_vocabulary(fitted)
     cols = column_index(vocab, params)
     vocab_with_cols = vocab.join(cols, ["block", "feature"], "left")
@@ -80,7 +81,8 @@ def train_model(spark: SparkSession, works: DataFrame, tags: DataFrame, work_tag
     """Fit from the relational tables, publish the model under ``root`` and return it as read
     back from storage."""
     corpus_df = C.corpus(works, tags, work_tags)
-    save_model(spark, root, fit_model(corpus_df, params))
+    with Persisted() as keep:
+        save_model(spark, root, fit_model(corpus_df, params, keep))
     return load_model(spark, root)
 
 
@@ -102,8 +104,8 @@ def run_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     works, tags, work_tags = relational(spark, tables_dir)
     root = run_dir(spark, "model")
     corpus_df = C.corpus(works, tags, work_tags)
-    tables = fit_model(corpus_df)
-    save_model(spark, root, tables)
+    with Persisted() as keep:
+        save_model(spark, root, fit_model(corpus_df, keep=keep))
     loaded = load_model(spark, root)
     return loaded.vocabulary.select("block", "feature", "df", "total", "idf")
 

@@ -66,3 +66,28 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(f"{folder}/checkpoints")
     return folder
+
+
+class Persisted:
+    """Keep DataFrames that one job reuses several times cached (memory, spilling to disk)
+    until the job's output is written.  Cached blocks are recomputed from lineage if an
+    executor is lost, so this is safe on a cluster."""
+
+    def __init__(self):
+        self._frames = []
+
+    def __call__(self, df):
+        from pyspark import StorageLevel
+
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._frames.append(cached)
+        return cached
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *exc):
+        for df in self._frames:
+            df.unpersist()
+        self._frames.clear()
+        return False

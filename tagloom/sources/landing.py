@@ -63,8 +63,10 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     v = F.try_parse_json(F.col("body"))
     parsed = objects.select("object_key", "stored_at", "body",
                             key_work_id(F.col("object_key")).alias("key_id"), v.alias("v"))
-    is_object = (F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")
-                 & X.strip(F.col("body")).endswith("}"))
+    # A JSON text that parses and starts with '{' is an object; the closing brace rules out
+    # trailing text after it.  Only JSON whitespace can surround a parsed value.
+    stripped = F.btrim(F.col("body"), F.lit(" \t\n\r"))
+    is_object = F.col("v").isNotNull() & stripped.startswith("{") & stripped.endswith("}")
     wid_kind = F.schema_of_variant(F.variant_get("v", "$.work_id", "variant"))
     wid = F.try_variant_get("v", "$.work_id", "bigint")
     reason = (F.when(F.col("key_id").isNull(), F.lit("key"))

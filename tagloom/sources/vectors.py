@@ -52,9 +52,13 @@ class VectorCollection:
 
     def upsert(self, points: DataFrame) -> UpsertResult:
         """Publish the collection with ``points`` upserted as a new version."""
+        from tagloom.session import Persisted
+
         before = self.read()
-        after, rejected = upsert_points(before, points, self.dim)
-        accepted = points.where(F.coalesce(F.size("vector") == self.dim, F.lit(False)))
-        written = accepted.count()
-        self.store.write({COLLECTION: after})
+        with Persisted() as keep:
+            points = keep(points)
+            after, rejected = upsert_points(before, points, self.dim)
+            accepted = points.where(F.coalesce(F.size("vector") == self.dim, F.lit(False)))
+            written = accepted.count()
+            self.store.write({COLLECTION: after})
         return UpsertResult(self.store.read(COLLECTION, VECTORS), written, rejected)
