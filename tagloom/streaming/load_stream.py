@@ -53,7 +53,8 @@ def start_stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFra
     """Start a stream that consumes every file now in ``landing_dir`` (availableNow), applying
     each micro-batch to the tables published under ``root``."""
     store = VersionedStore(spark, root)
-    reader = spark.readStream.schema(WORK_OBJECTS).option("maxFileAge", "36500d")
+    reader = (spark.readStream.schema(WORK_OBJECTS).option("maxFileAge", "36500d")
+              .option("recursiveFileLookup", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing_dir)
