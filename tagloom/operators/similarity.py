@@ -189,3 +189,27 @@ def attach_display(ranked: DataFrame, display: DataFrame, seed_col: str = "seed_
             .select(seed_col, "rank", "work_id", "title",
                     F.round("score", 4).alias("similarity"),
                     "kudos", "words", "complete", "rating", "authors"))
+
+
+def score_within_groups(seeds: DataFrame, items: DataFrame, kind: str, top_k: int,
+                        tile_rows: int | None = None) -> DataFrame:
+    """(seed_id, work_id, score): each seed's top_k items among those sharing a group.
+
+    Both sides carry a ``grp`` column; a seed may appear in several groups, an item in one.
+    A large group is cut into tiles on both sides, so no task holds more than two tiles.
+    """
+    rows = tile_rows or (SPARSE_TILE_ROWS if kind == "sparse" else DENSE_TILE_ROWS)
+    cols = ["id", "idx", "val", "norm"] if kind == "sparse" else ["id", "vector"]
+    counts = (seeds.groupBy("grp").agg(F.count("*").alias("ns"))
+              .join(items.groupBy("grp").agg(F.count("*").alias("ni")), "grp"))
+    splits = counts.select("grp", F.greatest(F.ceil(F.col("ns") / rows), F.lit(1)).cast("int").alias("sn"),
+                           F.greatest(F.ceil(F.col("ni") / rows), F.lit(1)).cast("int").alias("inn"))
+    splits = F.broadcast(splits)
+    tile = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    fan = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    s = (seeds.join(splits, "grp").withColumn("st", tile(F.col("sn"))).withColumn("it", fan(F.col("inn")))
+         .select("grp", "st", "it", *[F.col(c).alias(f"q_{c}") for c in cols]))
+    i = (items.join(splits, "grp").withColumn("it", tile(F.col("inn"))).withColumn("st", fan(F.col("sn")))
+         .select("grp", "st", "it", *cols))
+    return (s.groupBy("grp", "st", "it").cogroup(i.groupBy("grp", "st", "it"))
+            .applyInPandas(_tile_scores(kind, top_k, True), SCORE_SCHEMA))

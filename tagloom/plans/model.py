@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tagloom.functions.metadata import META_FEATURES
 from tagloom.operators import corpus as C
 from tagloom.operators import features as FE
-from tagloom.session import Persisted, ensure_utc, run_dir
+from tagloom.session import Persisted, ensure_utc, run_dir, shared_dir
+from tagloom.sources import fs
 from tagloom.sources.store import VersionedStore
 from tagloom.sources.tables import relational
 
@@ -86,16 +87,32 @@ def train_model(spark: SparkSession, works: DataFrame, tags: DataFrame, work_tag
     return load_model(spark, root)
 
 
-def trained_model(spark: SparkSession, tables_dir: str) -> SparseModel:
-    """Train a model with default parameters into a new run folder."""
+def model_root(spark: SparkSession, tables_dir: str,
+               params: FE.FeatureParams = FE.DEFAULT_PARAMS) -> str:
+    """The model folder for these input tables and parameters: a new table file, a rewrite
+    or other parameters give another folder."""
+    paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("works", "tags", "work_tags")]
+    key = fs.fingerprint(spark, paths, repr(params))
+    return f"{shared_dir(spark)}/tagloom/models/{key}"
+
+
+def trained_model(spark: SparkSession, tables_dir: str,
+                  params: FE.FeatureParams = FE.DEFAULT_PARAMS) -> SparseModel:
+    """The published model of these input tables, trained first if there is none yet."""
     ensure_utc(spark)
-    works, tags, work_tags = relational(spark, tables_dir)
-    return train_model(spark, works, tags, work_tags, run_dir(spark, "model"))
+    root = model_root(spark, tables_dir, params)
+    if VersionedStore(spark, root).current() is None:
+        works, tags, work_tags = relational(spark, tables_dir)
+        return train_model(spark, works, tags, work_tags, root, params)
+    return load_model(spark, root)
 
 
 def run_train_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The saved feature rows (work_id, block, feature, value) of a freshly trained model."""
-    return trained_model(spark, tables_dir).features.select("work_id", "block", "feature", "value")
+    """Train and publish a new model version; returns its saved feature rows."""
+    ensure_utc(spark)
+    works, tags, work_tags = relational(spark, tables_dir)
+    model = train_model(spark, works, tags, work_tags, model_root(spark, tables_dir))
+    return model.features.select("work_id", "block", "feature", "value")
 
 
 def run_model_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -163,3 +163,29 @@ def run_recommend_all_dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = read_table(spark, tables_dir, "vectors")
     return neighbour_table(spark, dense_items(vectors), vectors.select("work_id", *PAYLOAD),
                            "dense", run_dir(spark, "neighbours-dense"))
+
+
+def sparse_width(model: SparseModel) -> int:
+    """Number of feature columns of the model (tag cap + summary cap + metadata)."""
+    return model.column_index().agg(F.max("col")).first()[0] + 1
+
+
+def run_recommend_all_sparse_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten nearest works of every work, searched through a k-means index."""
+    from tagloom.operators.ann import approximate_neighbours
+
+    model = trained_model(spark, tables_dir)
+    items = sparse_items(model).persist()
+    ranked = approximate_neighbours(items, items, "sparse", DEFAULT_N, width=sparse_width(model))
+    return S.attach_display(ranked, model.index)
+
+
+def run_recommend_dense_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate ten nearest points of each requested seed, through a k-means index."""
+    from tagloom.operators.ann import approximate_neighbours
+
+    vectors = read_table(spark, tables_dir, "vectors")
+    items = dense_items(vectors).persist()
+    seed_vecs, _ = _known(requested_seeds(read_table(spark, tables_dir, "seed_requests")), items)
+    ranked = approximate_neighbours(seed_vecs, items, "dense", DEFAULT_N)
+    return S.attach_display(ranked, vectors.select("work_id", *PAYLOAD))

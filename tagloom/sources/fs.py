@@ -61,3 +61,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(jpath):
         return []
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+
+
+def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:
+    """A digest of the paths with their total size and latest modification time, which
+    changes whenever a file under them is added, removed or rewritten."""
+    import hashlib
+
+    parts = [extra]
+    for path in paths:
+        fs, jpath = _fs(spark, path)
+        summary = fs.getContentSummary(jpath)
+        latest = 0
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        parts.append(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{latest}")
+    return hashlib.sha1("\n".join(parts).encode("utf-8")).hexdigest()[:20]
