@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.plans.load import apply_records
 from tagloom.schemas import RELATIONAL, WORK_OBJECTS
+from tagloom.session import Persisted
 from tagloom.sources import landing as L
 from tagloom.sources.store import VersionedStore
 
@@ -39,13 +40,14 @@ def apply_batch(spark: SparkSession, store: VersionedStore, base, batch: DataFra
     if store.is_published(batch_id):
         return
     works, tags, work_tags, latest = _state(spark, store, base)
-    arrived = L.latest_work_objects(batch)
-    seen = latest.join(arrived.select("object_key"), "object_key", "left_semi")
-    merged = L.latest_objects(arrived.unionByName(seen))
-    changed = merged.join(seen, ["object_key", "stored_at", "body"], "left_anti")
-    result = apply_records(works, tags, work_tags, changed, "stored_at")
-    kept_latest = latest.join(changed.select("object_key"), "object_key", "left_anti").unionByName(changed)
-    store.write({**result.tables(), LATEST: kept_latest}, version=batch_id)
+    with Persisted() as keep:
+        arrived = keep(L.latest_work_objects(batch))
+        seen = latest.join(arrived.select("object_key"), "object_key", "left_semi")
+        merged = L.latest_objects(arrived.unionByName(seen))
+        changed = keep(merged.join(seen, ["object_key", "stored_at", "body"], "left_anti"))
+        result = apply_records(works, tags, work_tags, changed, "stored_at", keep)
+        kept_latest = latest.join(changed.select("object_key"), "object_key", "left_anti").unionByName(changed)
+        store.write({**result.tables(), LATEST: kept_latest}, version=batch_id)
 
 
 def start_stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFrame, DataFrame, DataFrame],
