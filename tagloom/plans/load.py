@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tagloom.functions import text as X
 from tagloom.operators import maintenance as MT
-from tagloom.schemas import RELATIONAL
+from tagloom.schemas import RELATIONAL, WORK_VALUE_COLUMNS
 from tagloom.session import Persisted, ensure_utc, run_dir
 from tagloom.sources import landing as L
 from tagloom.sources.store import VersionedStore
@@ -94,21 +94,30 @@ def full_reload(objects: DataFrame, insert_at: dt.datetime = WEEKLY_AS_OF,
                 keep=lambda df: df) -> LoadResult:
     """Tables rebuilt from every valid landed version, as if replayed in stored_at order into
     empty tables: each work holds its latest valid version, every name ever listed is a tag,
-    and each work links to the names of its latest valid version with a non-empty list."""
-    parsed = keep(L.parse_objects(objects).where(F.col("reason").isNull()))
-    fields = [c for c in L.record_columns() if c != "work_id"]
-    latest = (parsed.groupBy("work_id")
-              .agg(F.max(F.struct("stored_at", "body", *fields)).alias("m"))
-              .select("work_id", *[F.col(f"m.{c}").alias(c) for c in fields]))
-    spark = objects.sparkSession
-    works = MT.upsert_works(spark.createDataFrame([], RELATIONAL["works"]), latest, insert_at)
-    all_names = parsed.select(F.explode(X.split_commas(F.col("tags"))).alias("name")).distinct()
+    and each work links to the names of its latest valid version with a non-empty list.
+
+    Only the validity test and the tag string are evaluated for every version; the record
+    fields are parsed for the one winning version of each work.
+    """
+    classified = keep(L.parse_objects(objects).select("object_key", "stored_at", "body",
+                                                      "work_id", "reason", "tags"))
+    valid = classified.where(F.col("reason").isNull())
+    latest = (valid.groupBy("work_id").agg(F.max(F.struct("stored_at", "body", "object_key")).alias("m"))
+              .select(F.col("m.object_key").alias("object_key"), F.col("m.stored_at").alias("stored_at"),
+                      F.col("m.body").alias("body")))
+    records = L.parse_objects(latest).select(*L.record_columns())
+    works = MT.assign_ids(records, "work_id", 0).select(
+        "id", "work_id", *WORK_VALUE_COLUMNS,
+        F.lit(insert_at.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("insert_at"))
+    all_names = valid.select(F.explode(X.split_commas(F.col("tags"))).alias("name")).distinct()
     tags = MT.assign_ids(all_names, "name", 0).select("id", "name")
-    listed = parsed.where(F.size(X.split_commas(F.col("tags"))) > 0)
+    listed = valid.where(F.size(X.split_commas(F.col("tags"))) > 0)
     last_listed = (listed.groupBy("work_id").agg(F.max(F.struct("stored_at", "body", "tags")).alias("m"))
                    .select("work_id", F.col("m.tags").alias("tags")))
     links = MT.resolve_tag_ids(MT.tag_lists(last_listed), tags)
-    return LoadResult(works, tags, links, L.rejected_records(objects))
+    quarantine = classified.where(F.col("reason").isNotNull()).select(
+        "object_key", "stored_at", "body", "reason")
+    return LoadResult(works, tags, links, quarantine)
 
 
 def stale_works(works: DataFrame, objects: DataFrame, as_of: dt.datetime = WEEKLY_AS_OF,
