@@ -10,7 +10,7 @@ from tagloom.operators import selection as SE
 from tagloom.plans import ingest as IN
 from tagloom.plans.features import corpus_of
 from tagloom.plans.load import WEEKLY_AS_OF
-from tagloom.plans.model import fit_model
+from tagloom.plans.model import trained_model
 from tagloom.session import ensure_utc
 from tagloom.sources import landing as L
 from tagloom.sources.tables import read_table
@@ -59,9 +59,8 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     selected.unpersist()
     fresh = L.fresh_records(objects, WEEKLY_AS_OF).select("work_id")
     loaded = L.raw_scan(objects, fresh).count()
-    corpus_df = corpus_of(spark, tables_dir)
-    corpus_works = corpus_df.count()
-    vocab = fit_model(corpus_df)["vocabulary"].count()
+    corpus_works = corpus_of(spark, tables_dir).count()
+    vocab = trained_model(spark, tables_dir).vocabulary.count()
     vectors = read_table(spark, tables_dir, "vectors").count()
     return spark.createDataFrame(
         [(hits, pages, stored, loaded, corpus_works, vectors, vocab + 6)],

@@ -14,6 +14,7 @@ def reference_sql() -> dict[str, str]:
     from tagloom.operators import maintenance_reference as M
     from tagloom.operators import selection_reference as S
     from tagloom.operators import similarity_reference as R
+    from tagloom.plans import reports_reference as P
     from tagloom.sources import landing_reference as L
 
     return {
@@ -68,4 +69,5 @@ def reference_sql() -> dict[str, str]:
         "integrity_check": M.INTEGRITY_CHECK_SQL,
         "tables_roundtrip": M.TABLES_ROUNDTRIP_SQL,
         "vector_upsert": M.VECTOR_UPSERT_SQL,
+        "run_counts": P.RUN_COUNTS_SQL,
     }
