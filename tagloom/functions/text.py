@@ -1,7 +1,7 @@
 """Tag and summary cleaning and tokenising as native column expressions.
 
 The patterns are written once here and used unchanged by Spark (Java regex) and, in the SQL
-test oracles, by DuckDB (RE2); both engines read the same escapes.
+SQL that states expected results, by DuckDB (RE2); both engines read the same escapes.
 """
 
 from __future__ import annotations

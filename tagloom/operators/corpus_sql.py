@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the corpus and its per-work views, over views named after the
+"""DuckDB SQL stating the expected result for the corpus and its per-work views, over views named after the
 tables (works, tags, work_tags).  Patterns are the ones the Spark operators use; DuckDB's
 RE2 reads the same escapes.  RE2's \\b is ASCII-only, so the whole-word surname rule uses
 explicit non-word neighbours and is applied twice to catch adjacent names."""

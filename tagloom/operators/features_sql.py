@@ -1,8 +1,8 @@
-"""DuckDB reference SQL for the sparse feature stages, with default parameters."""
+"""DuckDB SQL stating the expected result for the sparse feature stages, with default parameters."""
 
 from tagloom.functions import metadata as M
 from tagloom.functions import text as X
-from tagloom.operators.corpus_reference import CLEANED_CORPUS_SQL, CORPUS_SQL
+from tagloom.operators.corpus_sql import CLEANED_CORPUS_SQL, CORPUS_SQL
 from tagloom.operators.features import DEFAULT_PARAMS as P
 
 TAG_TOKENS_SQL = f"""

@@ -1,7 +1,7 @@
-"""DuckDB reference SQL for table checks, deletions and reports."""
+"""DuckDB SQL stating the expected result for table checks, deletions and reports."""
 
 from tagloom.functions import text as X
-from tagloom.operators.corpus_reference import DISPLAY_PAYLOAD_SQL, WS
+from tagloom.operators.corpus_sql import DISPLAY_PAYLOAD_SQL, WS
 
 SEED_LOOKUP_SQL = """
 SELECT r.work_id, count(*) AS requests,

@@ -1,7 +1,7 @@
-"""DuckDB reference SQL for candidate selection (view candidates; work_objects for the
+"""DuckDB SQL stating the expected result for candidate selection (view candidates; work_objects for the
 refresh window), with the weekly run's defaults."""
 
-from tagloom.sources.landing_reference import FRESH_RECORDS_SQL, KEY_ID
+from tagloom.sources.landing_sql import FRESH_RECORDS_SQL, KEY_ID
 
 LABEL = "Ysolde Vantrae/Kestrin Morvath"
 PAGE_SIZE = 20

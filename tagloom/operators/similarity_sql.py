@@ -1,8 +1,8 @@
-"""DuckDB reference SQL for scoring and ranking, sparse and dense: a brute-force
+"""DuckDB SQL stating the expected result for scoring and ranking, sparse and dense: a brute-force
 feature join over all pairs, with the same tie and rounding rules as the tiled scorer."""
 
-from tagloom.operators.corpus_reference import CORPUS_SQL
-from tagloom.operators.features_reference import HYBRID_FEATURES_SQL
+from tagloom.operators.corpus_sql import CORPUS_SQL
+from tagloom.operators.features_sql import HYBRID_FEATURES_SQL
 
 DISPLAY_SQL = f"""
 SELECT work_id, title, kudos, CAST(COALESCE(words, 0) AS INTEGER) AS words, complete, rating, authors

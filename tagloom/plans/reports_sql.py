@@ -1,8 +1,8 @@
-"""DuckDB reference SQL for the weekly figures, with the weekly run's defaults."""
+"""DuckDB SQL stating the expected result for the weekly figures, with the weekly run's defaults."""
 
-from tagloom.operators.features_reference import MODEL_VOCABULARY_SQL
-from tagloom.operators.selection_reference import BUDGET, INGEST_BUDGET_SQL, LABEL, PAGE_SIZE
-from tagloom.sources.landing_reference import FRESH_RECORDS_SQL, raw_scan_sql
+from tagloom.operators.features_sql import MODEL_VOCABULARY_SQL
+from tagloom.operators.selection_sql import BUDGET, INGEST_BUDGET_SQL, LABEL, PAGE_SIZE
+from tagloom.sources.landing_sql import FRESH_RECORDS_SQL, raw_scan_sql
 
 RUN_COUNTS_SQL = f"""
 WITH hits AS (SELECT count(DISTINCT id) AS n FROM candidates WHERE list_contains(relationships, '{LABEL}')),

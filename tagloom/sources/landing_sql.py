@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the landing area (view work_objects), with the weekly run's
+"""DuckDB SQL stating the expected result for the landing area (view work_objects), with the weekly run's
 as_of of 2026-10-01 00:00 UTC and a 7-day window."""
 
 from tagloom.schemas import RAW_FIELDS

@@ -1,4 +1,4 @@
-"""Index of the DuckDB reference SQL kept beside each operator, by query name.
+"""Index of the DuckDB SQL stating the expected result kept beside each operator, by query name.
 
 Each statement runs over views named after the input tables and states what the query of
 the same name returns; queries whose output holds values left open (new surrogate ids,
@@ -8,14 +8,14 @@ insert times, encoder output, JSON layout) have no entry and are checked by prop
 from __future__ import annotations
 
 
-def reference_sql() -> dict[str, str]:
-    from tagloom.operators import corpus_reference as C
-    from tagloom.operators import features_reference as F
-    from tagloom.operators import maintenance_reference as M
-    from tagloom.operators import selection_reference as S
-    from tagloom.operators import similarity_reference as R
-    from tagloom.plans import reports_reference as P
-    from tagloom.sources import landing_reference as L
+def expected_sql() -> dict[str, str]:
+    from tagloom.operators import corpus_sql as C
+    from tagloom.operators import features_sql as F
+    from tagloom.operators import maintenance_sql as M
+    from tagloom.operators import selection_sql as S
+    from tagloom.operators import similarity_sql as R
+    from tagloom.plans import reports_sql as P
+    from tagloom.sources import landing_sql as L
 
     return {
         "corpus": C.CORPUS_SQL,

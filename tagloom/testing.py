@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference over the same Parquet tables."""
+"""Comparing a Spark result with the result of DuckDB SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

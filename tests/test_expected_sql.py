@@ -1,11 +1,11 @@
-"""Every query with reference SQL, run at sf0.01 and on the odd tables, against DuckDB."""
+"""Every query with expected-result SQL, run at sf0.01 and on the odd tables, against DuckDB."""
 
 import os
 
 import pytest
 
 from tagloom.plans import embed, features, ingest, load, model, recommend, reports, tables
-from tagloom.sql import reference_sql
+from tagloom.sql import expected_sql
 from tagloom.testing import compare, duckdb_views
 
 RUNS = {
@@ -45,22 +45,22 @@ QUICK_ON_ODD = ["corpus", "clean_tags", "clean_summary", "summary_tfidf", "hybri
                 "popularity_page", "ingest_budget", "integrity_check", "cascade_delete", "flatten_record"]
 
 
-def test_every_reference_has_a_query():
-    assert set(reference_sql()) <= set(RUNS)
+def test_every_statement_has_a_query():
+    assert set(expected_sql()) <= set(RUNS)
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql()))
-def test_matches_reference_at_sf001(spark, sf001, name):
-    problems = compare(RUNS[name](spark, sf001), duckdb_views(sf001), reference_sql()[name])
+@pytest.mark.parametrize("name", sorted(expected_sql()))
+def test_matches_sql_at_sf001(spark, sf001, name):
+    problems = compare(RUNS[name](spark, sf001), duckdb_views(sf001), expected_sql()[name])
     assert not problems, problems
 
 
 @pytest.mark.parametrize("name", QUICK_ON_ODD)
-def test_matches_reference_on_odd_tables(spark, data_root, name):
+def test_matches_sql_on_odd_tables(spark, data_root, name):
     odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
     if not os.path.isdir(odd):
         odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the scale folders")
-    problems = compare(RUNS[name](spark, odd), duckdb_views(odd), reference_sql()[name])
+    problems = compare(RUNS[name](spark, odd), duckdb_views(odd), expected_sql()[name])
     assert not problems, problems
