@@ -6,7 +6,6 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tagloom.operators import corpus as C
 from tagloom.operators.embedding import EMBEDDING_DIM, EncoderFactory, HashingEncoder, embed_texts

@@ -16,7 +16,6 @@ published and is skipped, so no batch is lost or applied twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tagloom.plans.load import apply_records

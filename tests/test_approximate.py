@@ -1,6 +1,5 @@
 """Approximate neighbours: recall against the exact lists, result counts and exact scores."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from tagloom.operators import similarity as S
