@@ -102,7 +102,7 @@ def ingest_budget(ranked: DataFrame, fresh_ids: DataFrame, page_size: int = 20,
     return eligible.select("rank", "id", F.ceil(F.col("rank") / page_size).cast("int").alias("page"))
 
 
-def budget_pages(ranked: DataFrame, selected: DataFrame, search_hits: int, page_size: int = 20,
+def budget_pages(selected: DataFrame, search_hits: int, page_size: int = 20,
                  cap: int = 5000) -> int:
     """Pages read by the ingest: up to the last selected listing when the cap was reached,
     else every page of the search."""

@@ -52,10 +52,10 @@ def run_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cands = read_table(spark, tables_dir, "candidates")
     objects = read_table(spark, tables_dir, "work_objects")
     hits = SE.search_candidates(cands, IN.DEFAULT_LABEL).select("id").distinct().count()
-    ranked, selected = IN.select_batch(cands, objects)
+    _, selected = IN.select_batch(cands, objects)
     selected = selected.cache()
     stored = selected.count()
-    pages = SE.budget_pages(ranked, selected, hits, IN.PAGE_SIZE, IN.BUDGET)
+    pages = SE.budget_pages(selected, hits, IN.PAGE_SIZE, IN.BUDGET)
     selected.unpersist()
     fresh = L.fresh_records(objects, WEEKLY_AS_OF).select("work_id")
     loaded = L.raw_scan(objects, fresh).count()

@@ -142,9 +142,15 @@ def raw_scan(objects: DataFrame, ids: DataFrame | None = None) -> DataFrame:
 
 
 def split_tags(objects: DataFrame) -> DataFrame:
-    """(object_key, stored_at, tags) per distinct valid row, tags split on commas."""
-    valid = parse_objects(objects.distinct()).where(F.col("reason").isNull())
-    return valid.select("object_key", "stored_at", X.split_commas(F.col("tags")).alias("tags"))
+    """(object_key, stored_at, tags) per distinct valid row, tags split on commas.
+
+    Repeated rows are recognised by key, time and a SHA-256 of the body, so the shuffle that
+    removes them carries digests instead of whole bodies.
+    """
+    valid = parse_objects(objects).where(F.col("reason").isNull())
+    keyed = valid.select("object_key", "stored_at", F.sha2(F.col("body"), 256).alias("digest"),
+                         X.split_commas(F.col("tags")).alias("tags"))
+    return keyed.dropDuplicates(["object_key", "stored_at", "digest"]).select("object_key", "stored_at", "tags")
 
 
 class LandingArea:
