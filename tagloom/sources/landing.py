@@ -194,3 +194,15 @@ class LandingArea:
                 folder = self.batch_path(name)
             existing = folder
         return self.spark.read.schema(WORK_OBJECTS).parquet(existing)
+
+
+def read_object_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing rows from a folder holding one JSON file per work (an overwriting object-store
+    layout): object_key is 'works/<file name>', stored_at the file's modification time and
+    body the whole file text."""
+    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
+             .text(folder.rstrip("/"))
+             .select(F.col("value").alias("body"), F.col("_metadata.file_name").alias("name"),
+                     F.col("_metadata.file_modification_time").alias("stored_at")))
+    return files.select(F.concat(F.lit("works/"), F.col("name")).alias("object_key"),
+                        F.col("stored_at").cast("timestamp"), "body")

@@ -78,3 +78,19 @@ def test_stream_equals_batch_in_one_batch(spark, scratch):
                                 dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc))
     cols = ["work_id", "title", "kudos"]
     assert sorted(streamed.select(cols).collect()) == sorted(batch.works.select(cols).collect())
+
+
+def test_read_object_files(spark, scratch):
+    from tagloom.sources.landing import raw_scan, read_object_files
+
+    folder = os.path.join(scratch, "works")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "5.json"), "w") as out:
+        out.write(body(5, 42))
+    with open(os.path.join(folder, "6.json"), "w") as out:
+        out.write('{"work_id": 6, "title": ')  # a torn body, made up for the test
+    objs = read_object_files(spark, folder)
+    assert sorted(r.object_key for r in objs.collect()) == ["works/5.json", "works/6.json"]
+    got = raw_scan(objs).collect()
+    assert [(r.work_id, r.kudos) for r in got] == [(5, 42)]
+    assert got[0].stored_at is not None
