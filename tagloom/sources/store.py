@@ -49,15 +49,21 @@ class VersionedStore:
         With ``version`` given (for example a stream batch id) an already published version
         is left alone, which makes replays idempotent.
         """
-        if version is None:
+        named = version is not None
+        if not named:
             current = self.current()
             version = 0 if current is None else current + 1
-        if self.is_published(version):
+        if named and self.is_published(version):
             return version
         folder = f"{self.root}/v{version:012d}-{uuid.uuid4().hex[:12]}"
         for name, df in tables.items():
             df.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        fs.create_exclusive(self.spark, f"{self._marker_dir}/{version:012d}", folder)
+        # A named version published meanwhile by another attempt wins; an automatic number
+        # taken by a concurrent writer moves this version to the next free number.
+        while not fs.create_exclusive(self.spark, f"{self._marker_dir}/{version:012d}", folder):
+            if named:
+                return version
+            version += 1
         return version
 
     def has(self, name: str, version: int | None = None) -> bool:

@@ -94,3 +94,17 @@ def test_read_object_files(spark, scratch):
     got = raw_scan(objs).collect()
     assert [(r.work_id, r.kudos) for r in got] == [(5, 42)]
     assert got[0].stored_at is not None
+
+
+def test_store_moves_to_next_free_version(spark, scratch):
+    from tagloom.sources import fs
+
+    store = VersionedStore(spark, scratch)
+    store.write({"t": spark.range(1)})
+    # another writer claims version 1 between our listing and our publication
+    fs.create_exclusive(spark, f"{scratch}/_published/{1:012d}", store.folder(0))
+    original = store.current
+    store.current = lambda: 0
+    assert store.write({"t": spark.range(7)}) == 2
+    store.current = original
+    assert store.read("t").count() == 7
