@@ -60,8 +60,7 @@ def incremental_load(works: DataFrame, tags: DataFrame, work_tags: DataFrame,
                      objects: DataFrame, as_of: dt.datetime = WEEKLY_AS_OF,
                      window: dt.timedelta = L.REFRESH_WINDOW, keep=lambda df: df) -> LoadResult:
     """The tables after loading every work landed within ``window`` before ``as_of``."""
-    fresh = L.fresh_records(objects, as_of, window).select("work_id")
-    latest = keep(L.latest_work_objects(objects, fresh))
+    latest = keep(L.latest_fresh_objects(objects, as_of, window))
     if latest.isEmpty():
         empty = objects.sparkSession.createDataFrame([], "object_key string, stored_at timestamp, body string, reason string")
         return LoadResult(works, tags, work_tags, empty, changed=False)

@@ -100,11 +100,16 @@ def cutoff(as_of: dt.datetime, window: dt.timedelta = REFRESH_WINDOW) -> Column:
 
 def fresh_records(objects: DataFrame, as_of: dt.datetime,
                   window: dt.timedelta = REFRESH_WINDOW) -> DataFrame:
-    """(work_id, last_stored_at) of works with a row stored strictly after as_of - window."""
-    keyed = objects.select(key_work_id(F.col("object_key")).alias("work_id"), "stored_at") \
+    """(work_id, last_stored_at) of works with a row stored strictly after as_of - window.
+
+    A fresh work's latest row is itself past the cutoff, so the latest time over the rows
+    past the cutoff is its latest time overall: the time filter runs before the aggregation
+    and reaches the scan, which then skips row groups older than the window.
+    """
+    recent = objects.where(F.col("stored_at") > cutoff(as_of, window))
+    keyed = recent.select(key_work_id(F.col("object_key")).alias("work_id"), "stored_at") \
         .where(F.col("work_id").isNotNull())
-    return (keyed.groupBy("work_id").agg(F.max("stored_at").alias("last_stored_at"))
-            .where(F.col("last_stored_at") > cutoff(as_of, window)))
+    return keyed.groupBy("work_id").agg(F.max("stored_at").alias("last_stored_at"))
 
 
 def raw_inventory(objects: DataFrame) -> DataFrame:
@@ -134,6 +139,22 @@ def latest_work_objects(objects: DataFrame, ids: DataFrame | None = None) -> Dat
     return latest_objects(keyed.select("object_key", "stored_at", "body"))
 
 
+def latest_fresh_objects(objects: DataFrame, as_of: dt.datetime,
+                         window: dt.timedelta = REFRESH_WINDOW) -> DataFrame:
+    """Latest version of works/<id>.json for every fresh id, reading mostly recent rows.
+
+    A fresh id's own key normally has a row past the cutoff, and then its latest version is
+    among the recent rows.  Only ids made fresh by a differently written key (a leading zero)
+    fall back to the full history; when there are none, adaptive execution drops that branch.
+    """
+    recent = objects.where(F.col("stored_at") > cutoff(as_of, window))
+    fresh = fresh_records(objects, as_of, window).select("work_id")
+    found = latest_work_objects(recent, fresh)
+    found_ids = found.select(key_work_id(F.col("object_key")).alias("work_id"))
+    missing = fresh.join(found_ids, "work_id", "left_anti")
+    return found.unionByName(latest_work_objects(objects, missing))
+
+
 def raw_scan(objects: DataFrame, ids: DataFrame | None = None) -> DataFrame:
     """The current record of each id: its latest version, when that version is valid, as the
     19 raw fields plus stored_at."""

@@ -152,3 +152,27 @@ def test_ids_are_distinct_and_above_base(spark):
     keys = spark.range(0, 500).select(F.col("id").alias("k"))
     ids = [r.id for r in MT.assign_ids(keys, "k", 1000).collect()]
     assert len(set(ids)) == 500 and min(ids) > 1000
+
+
+def test_latest_fresh_objects_equals_full_history(spark, data_root):
+    import os
+
+    from tagloom.sources.tables import read_table
+
+    for folder in ("sf0.01", "odd"):
+        path = os.path.join(data_root, folder)
+        if not os.path.isdir(path):
+            path = os.path.join(os.path.dirname(data_root.rstrip("/")), folder)
+        objs = read_table(spark, path, "work_objects")
+        fresh = L.fresh_records(objs, AS_OF).select("work_id")
+        assert sorted(L.latest_fresh_objects(objs, AS_OF).collect()) == \
+            sorted(L.latest_work_objects(objs, fresh).collect())
+
+
+def test_latest_fresh_objects_with_a_zero_padded_key(spark):
+    old = AS_OF - dt.timedelta(days=30)
+    objs = objects(spark, [("works/8.json", old, record(8, kudos=1)),
+                           ("works/008.json", AS_OF - dt.timedelta(days=1), record(8, kudos=2))])
+    got = L.latest_fresh_objects(objs, AS_OF).collect()
+    assert [(r.object_key, r.stored_at.replace(tzinfo=None)) for r in got] == \
+        [("works/8.json", old.replace(tzinfo=None))]
