@@ -38,10 +38,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages of 200 bytes and more that occur elsewhere too.  A character
-    that a passage's end cuts in two goes with it; documents of which nothing is left go."""
-    cut = suffix_dedup.remove_repeats(docs, docs.columns, run_dir(spark, "anchored-runs"), name := fresh())
-    spans, kept = F.col(name)["spans"], F.col(name)["kept"]
-    text = F.when(F.size(spans) == 0, F.col("text")).otherwise(F.col(name)["text"])
+    that a passage's end cuts in two goes with it, and documents of which nothing is left go.  A
+    null text becomes empty."""
+    others = [c for c in docs.columns if c != "text"]
+    cut = suffix_dedup.remove_repeats(docs, others, run_dir(spark, "anchored-runs"), name := fresh())
+    spans, kept = F.col(name)["spans"], F.col(name)["kept"].cast("string")
+    text = F.when(F.size(spans) == 0, kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
     return cut.filter((F.size(spans) == 0) | (F.octet_length(kept) > 0)).withColumn("text", text).select(docs.columns)
 
 

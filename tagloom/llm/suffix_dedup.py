@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from tagloom.llm.flat import BYTE_VALUES, map_texts, prefix_hashes, span_hashes, text_blocks
@@ -154,12 +155,21 @@ def _compare_groups(span: int):
     return run
 
 
+def _pack(texts: pa.Array) -> pa.StructArray:
+    """Texts compressed, since they are sent to the tasks that join them."""
+    pack = zstandard.ZstdCompressor(3).compress
+    return pa.StructArray.from_arrays([pa.array([pack((t.as_py() or "").encode()) for t in texts], pa.binary())], ["text"])
+
+
+def _unpack(packed: pa.Array) -> Iterator[bytes]:
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (unpack(t.as_py()) for t in packed)
+
+
 def _parts(pairs: pa.StructArray) -> pa.StructArray:
     """The bytes of each wanted range of each text."""
-    out = []
-    for text, wanted in zip(pairs.field("text"), pairs.field("wanted")):
-        data = text.as_py().encode()
-        out.append([data[w["first"] : w["first"] + w["length"]] for w in wanted.as_py()])
+    out = [[data[w["first"] : w["first"] + w["length"]] for w in wanted.as_py()]
+           for data, wanted in zip(_unpack(pairs.field("text")), pairs.field("wanted"))]
     return pa.StructArray.from_arrays([pa.array(out, pa.list_(pa.binary()))], ["parts"])
 
 
@@ -174,45 +184,46 @@ def _windows(span: int):
     return apply
 
 
-def find_repeats(docs: DataFrame, span: int, folder: str, *, max_group: int = 4000) -> DataFrame:
+def find_repeats(docs: DataFrame, packed: DataFrame, span: int, folder: str, *, max_group: int = 10_000) -> DataFrame:
     """(key, start, stop): the bytes of ``docs`` (key, text) covered by a string of ``span`` bytes
     that also starts elsewhere, in the same text or another.  Ranges may overlap.
 
     A run whose bytes occur twice is covered as a whole.  Only different texts around a common
-    anchor are fetched and compared, each once.  Groups of over ``max_group`` such texts are never
-    gathered: there, equal strings are counted by their hashes.  ``folder`` takes the runs.
+    anchor are fetched, from ``packed`` (key, packed.text and others), and compared, each once.
+    Groups of over ``max_group`` such texts are never gathered: there, equal strings are counted by
+    their hashes.  ``folder`` takes the runs whose anchor repeats.
     """
     spark = docs.sparkSession
     runs = map_texts(docs, ["key"], "found", T.StructType().add("runs", T.ArrayType(RUN)), lambda: _runs(span))
-    runs.select("key", F.inline("found.runs")).write.parquet(folder)
+    runs = runs.select("key", F.inline("found.runs"))
+    runs.join(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor").write.parquet(folder)
     runs = spark.read.parquet(folder)
-    anchors = runs.groupBy("anchor").agg(F.count("*").alias("n"), F.min("bytes").alias("a"), F.max("bytes").alias("b"))
-    repeated = runs.join(anchors.filter("n > 1"), "anchor")
-    covered = F.col("first").alias("start"), (F.col("first") + F.col("length")).alias("stop")
-    equal = repeated.filter("a = b").select("key", *covered)
-    mixed = repeated.filter("a != b").select("key", *RUN.names)
-    texts = mixed.groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "length", "place")).alias("one"))
-    copied = mixed.join(texts.filter("copies > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select("key", *covered)
-    sizes = texts.groupBy("anchor").agg(F.count("*").alias("texts"))
+    texts = runs.groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "length", "place")).alias("one"))
+    copied = runs.join(texts.filter("copies > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select(
+        "key", F.col("first").alias("start"), (F.col("first") + F.col("length")).alias("stop"))
+    sizes = texts.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1")
     wanted = texts.join(sizes, "anchor").select("one.*", "anchor", "texts").groupBy("key").agg(
         F.collect_list(F.struct("first", "length", "place", "anchor", "texts")).alias("wanted"))
-    pairs = docs.join(wanted, "key").select("key", "wanted", F.struct("text", "wanted").alias("pair"))
-    parts = map_texts(pairs, ["key", "wanted"], "cut", T.StructType().add("parts", T.ArrayType(T.BinaryType())), lambda: _parts, "pair")
+    # All columns go through, as in the join that cuts the texts, so that both read one shuffle.
+    pairs = packed.join(wanted, "key").withColumn("pair", F.struct("packed.text", "wanted"))
+    parts = map_texts(pairs, [*packed.drop("packed").columns, "wanted"], "cut",
+                      T.StructType().add("parts", T.ArrayType(T.BinaryType())), lambda: _parts, "pair")
     parts = parts.select("key", F.inline(F.arrays_zip("wanted", F.col("cut.parts").alias("part")))).select("key", "wanted.*", "part")
-    near = parts.filter(F.col("texts") <= max_group).select("key", "anchor", "first", "place", "part").repartition(
-        "anchor").sortWithinPartitions("anchor").mapInArrow(_compare_groups(span), "key long, start long, stop long")
+    found = copied.union(parts.filter(F.col("texts") <= max_group).select("key", "anchor", "first", "place", "part").repartition(
+        "anchor").sortWithinPartitions("anchor").mapInArrow(_compare_groups(span), "key long, start long, stop long"))
+    if sizes.filter(F.col("texts") > max_group).isEmpty():
+        return found
     strings = map_texts(parts.filter(F.col("texts") > max_group), ["key", "first"], "own", T.StructType().add(
         "hashes", T.ArrayType(T.LongType())), lambda: _windows(span), "part").select("key", "first", F.posexplode("own.hashes").alias("at", "hash"))
-    counted = strings.join(strings.groupBy("hash").count().filter("count > 1"), "hash").groupBy("key", "first").agg(
-        (F.col("first") + F.min("at")).alias("start"), (F.col("first") + F.max("at") + span).alias("stop")).select("key", "start", "stop")
-    return equal.union(copied).union(near).union(counted)
+    return found.union(strings.join(strings.groupBy("hash").count().filter("count > 1"), "hash").groupBy("key", "first").agg(
+        (F.col("first") + F.min("at")).alias("start"), (F.col("first") + F.max("at") + span).alias("stop")).select("key", "start", "stop"))
 
 
 def _cut(pairs: pa.StructArray) -> pa.StructArray:
     """What is left of each text without its ranges, and the ranges joined where they touch."""
     kept, spans = [], []
-    for text, ranges in zip(pairs.field("text"), pairs.field("ranges")):
-        data, at, left, joined = (text.as_py() or "").encode(), 0, [], []
+    for data, ranges in zip(_unpack(pairs.field("text")), pairs.field("ranges")):
+        at, left, joined = 0, [], []
         for r in sorted(ranges.as_py() or [], key=lambda r: r["start"]):
             if joined and r["start"] <= joined[-1]["stop"]:
                 joined[-1]["stop"] = max(joined[-1]["stop"], r["stop"])
@@ -223,26 +234,25 @@ def _cut(pairs: pa.StructArray) -> pa.StructArray:
             at = r["stop"]
         kept.append(b"".join([*left, data[at:]]))
         spans.append(joined)
-    text = [k.decode(errors="ignore") if s else None for k, s in zip(kept, spans)]
-    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(text, pa.string()), pa.array(spans, pa.list_(
-        pa.struct([("start", pa.int64()), ("stop", pa.int64())])))], ["kept", "text", "spans"])
+    return pa.StructArray.from_arrays([pa.array(kept, pa.binary()), pa.array(spans, pa.list_(pa.struct(
+        [("start", pa.int64()), ("stop", pa.int64())])))], ["kept", "spans"])
 
 
 def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "deduplicated", *, span: int = 200) -> DataFrame:
     """The columns ``keep`` of every document and a struct ``into`` with ``spans``, the ranges of
     bytes covered by strings of ``span`` bytes that start twice or more in the corpus, and
-    ``kept``, the other bytes of its ``text``; where any went, also as ``text`` without the parts of
-    characters cut in two.
+``kept``, the other bytes of its ``text``.
 
     All documents are judged on the text as given, so every copy of a passage goes.  Matches do
     not run across documents.  Null counts as empty; a text shorter than ``span`` stays whole.
     Repeated rows are copies of each other.  Documents are told apart by a 64-bit hash of id and
     text.  ``folder`` is a new folder that all executors share.
     """
-    keyed = docs.withColumns({"_text": F.coalesce("text", F.lit("")), "_key": F.xxhash64("doc_id", "text")})
-    repeats = find_repeats(keyed.select(F.col("_key").alias("key"), F.col("_text").alias("text")), span, folder)
-    repeats = repeats.groupBy("key").agg(F.collect_list(F.struct("start", "stop")).alias("_ranges"))
-    joined = keyed.join(repeats, F.col("_key") == F.col("key"), "left").withColumn(
-        "_pair", F.struct(F.col("_text").alias("text"), F.col("_ranges").alias("ranges")))
-    kind = T.StructType().add("kept", "binary").add("text", "string").add("spans", T.ArrayType(T.StructType().add("start", "long").add("stop", "long")))
-    return map_texts(joined, keep, into, kind, lambda: _cut, "_pair")
+    names = [f"_{k}" for k in range(len(keep))]
+    keyed = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, names)], "text", F.xxhash64("doc_id", "text").alias("key"))
+    packed = map_texts(keyed, [*names, "key"], "packed", T.StructType().add("text", "binary"), lambda: _pack)
+    repeats = find_repeats(keyed.select("key", "text"), packed, span, folder).groupBy("key").agg(
+        F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    joined = packed.join(repeats, "key", "left").withColumn("pair", F.struct("packed.text", "ranges"))
+    kind = T.StructType().add("kept", "binary").add("spans", T.ArrayType(T.StructType().add("start", "long").add("stop", "long")))
+    return map_texts(joined, names, into, kind, lambda: _cut, "pair").toDF(*keep, into)
