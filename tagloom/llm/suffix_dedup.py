@@ -191,14 +191,17 @@ def find_repeats(docs: DataFrame, packed: DataFrame, span: int, folder: str, *,
     A run whose bytes occur twice is covered as a whole.  Only different texts around a common
     anchor are fetched, from ``packed`` (key, packed.text and others), and compared, each once.
     Groups of over ``max_group`` such texts are never gathered: there, equal strings are counted by
-    their hashes.  ``folder`` takes the runs whose anchor repeats.
+    their hashes.  ``folder`` takes the anchors that repeat and their runs.
     """
     spark = docs.sparkSession
     runs = map_texts(docs, ["key"], "found", T.StructType().add("runs", T.ArrayType(RUN)), lambda: _runs(span))
     runs = runs.select("key", F.inline("found.runs"))
-    runs.join(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchor").write.parquet(folder)
-    runs = spark.read.parquet(folder)
-    texts = runs.groupBy("anchor", "bytes").agg(F.count("*").alias("copies"), F.min(F.struct("key", "first", "length", "place")).alias("one"))
+    table = lambda rows, name: (rows.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
+    # Written first, so that the joins can split the rows of an anchor that very many texts share.
+    anchors = table(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
+    runs = table(runs.join(anchors, "anchor"), "runs")
+    texts = table(runs.groupBy("anchor", "bytes").agg(
+        F.count("*").alias("copies"), F.min(F.struct("key", "first", "length", "place")).alias("one")), "texts")
     copied = runs.join(texts.filter("copies > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select(
         "key", F.col("first").alias("start"), (F.col("first") + F.col("length")).alias("stop"))
     sizes = texts.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1")
