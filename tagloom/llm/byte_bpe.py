@@ -25,7 +25,7 @@ from tagloom.llm.flat import map_texts
 #: How texts are cut before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KIND = T.StructType().add("n_tokens", "long").add("ids", "binary")
-MEMO, STATES, NEVER = 400_000, 200_000, 1 << 31
+MEMO, STATES, NEVER = 200_000, 50_000, 1 << 31
 _blank_after_space = re.compile(r" (?:\s|$)")
 
 
@@ -39,23 +39,23 @@ class Transducer:
 
     A state is the last emitted token and the open branches: the tokens that a branch has still to
     emit and where it stands in the tree of all tokens.  States and their transitions are made
-    when first met; once there are ``STATES`` of them, new ones last for one pre-token only.
+    when first met; once there are ``STATES`` of them, whatever
+    they do not cover is read by following all branches, which gives the same tokens.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks, self.tokens = ranks, {i: t for t, i in ranks.items()}
-        self.tree: dict[tuple[int, int], int] = {}
+        self.tree: dict[int, int] = {}
         self.ends: dict[int, int] = {}
         for token, rank in ranks.items():
             node = 0
             for b in token:
-                node = self.tree.setdefault((node, b), len(self.tree) + 1)
+                node = self.tree.setdefault(node << 8 | b, len(self.tree) + 1)
             self.ends[node] = rank
         self.made: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.known = {(-1, (((), 0),)): 0}
         self.states = [(-1, (((), 0),))]
         self.steps: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self.passing: list[int] = []
 
     def merge(self, data: bytes, parts_left: int = 1) -> list[bytes]:
         """Merge the pair of lowest rank in a few bytes until none, or ``parts_left``, is left."""
@@ -100,7 +100,7 @@ class Transducer:
         last, branches = self.states[state]
         ahead, found = [], False
         for pending, node in branches:
-            node = self.tree.get((node, byte))
+            node = self.tree.get(node << 8 | byte)
             if node is not None:
                 ahead.append((pending, node))
                 token = self.ends.get(node)
@@ -118,28 +118,44 @@ class Transducer:
             to = self.known[key] = len(self.states)
             self.states.append(key)
         self.steps[state << 8 | byte] = to, out
-        if len(self.states) > STATES:
-            self.passing.append(state << 8 | byte)
         return to, out
 
+    def _read_on(self, state: int, data: bytes) -> list[int]:
+        """The rest of a pre-token without new states: all branches are followed side by side."""
+        last, branches = self.states[state]
+        branches = [(node, functools.reduce(lambda path, t: (path, t), pending, (None, last))) for pending, node in branches]
+        tree, ends, tokens, fit = self.tree, self.ends, self.tokens, self._fit
+        for byte in data:
+            ahead, whole = [], None
+            for node, path in branches:
+                node = tree.get(node << 8 | byte)
+                if node is not None:
+                    ahead.append((node, path))
+                    if whole is None and node in ends and fit(path[1], tokens[ends[node]]):
+                        whole = 0, (path, ends[node])
+            ahead.append(whole)
+            branches = ahead
+        path, out = branches[-1][1], []
+        while path[0] is not None:
+            path, token = path
+            out.append(token)
+        return out[::-1]
+
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one pre-token; one that is itself a token is that token."""
         if data in self.ranks:
             return [self.ranks[data]]
         state, out = 0, []
-        for byte in data:
-            step = self.steps.get(state << 8 | byte) or self._step(state, byte)
+        for k, byte in enumerate(data):
+            step = self.steps.get(state << 8 | byte)
+            if step is None:
+                if len(self.states) >= STATES:
+                    return out + self._read_on(state, data[k:])
+                step = self._step(state, byte)
             state = step[0]
             if step[1]:
                 out += step[1]
         out += next(p for p, node in self.states[state][1] if node == 0)
-        if self.passing:
-            for key in self.passing:
-                del self.steps[key]
-            for key in self.states[STATES:]:
-                del self.known[key]
-            del self.states[STATES:]
-            self.passing.clear()
         return out
 
 
