@@ -89,6 +89,12 @@ def display_payload(corpus_df: DataFrame) -> DataFrame:
         F.coalesce("authors", F.lit("")).alias("authors"))
 
 
+def corpus_defaults(corpus_df: DataFrame) -> DataFrame:
+    """The corpus with '' for missing summaries and tags, and 0 for missing word counts."""
+    return corpus_df.withColumns({"summary": F.coalesce("summary", F.lit("")), "tags": F.coalesce("tags", F.lit("")),
+                                  "words": F.coalesce("words", F.lit(0)).cast("int")})
+
+
 def display_index(corpus_df: DataFrame) -> DataFrame:
     """Columns shown beside a recommendation: stored values, words with null as 0."""
     return corpus_df.select("work_id", "title", "kudos",

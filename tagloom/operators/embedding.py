@@ -55,39 +55,6 @@ class HashingEncoder:
         return encode
 
 
-class OnnxSentenceEncoder:
-    """Mean-pooled sentence embeddings from an ONNX transformer export and its tokenizer
-    file (for example a 384-dimensional MiniLM model).  Needs onnxruntime and tokenizers."""
-
-    def __init__(self, model_path: str, tokenizer_path: str, max_length: int = 256):
-        self.model_path = model_path
-        self.tokenizer_path = tokenizer_path
-        self.max_length = max_length
-
-    def __call__(self) -> Encoder:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        session = onnxruntime.InferenceSession(self.model_path, providers=["CPUExecutionProvider"])
-        tokenizer = Tokenizer.from_file(self.tokenizer_path)
-        tokenizer.enable_truncation(self.max_length)
-        tokenizer.enable_padding()
-        inputs = {i.name for i in session.get_inputs()}
-
-        def encode(texts: list[str]) -> np.ndarray:
-            enc = tokenizer.encode_batch([t or "" for t in texts])
-            ids = np.array([e.ids for e in enc], dtype=np.int64)
-            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
-            feed = {"input_ids": ids, "attention_mask": mask}
-            if "token_type_ids" in inputs:
-                feed["token_type_ids"] = np.zeros_like(ids)
-            hidden = session.run(None, feed)[0]
-            weights = mask[..., None].astype(np.float64)
-            return (hidden * weights).sum(axis=1) / np.maximum(weights.sum(axis=1), 1e-9)
-
-        return encode
-
-
 def _unit_rows(mat: np.ndarray) -> np.ndarray:
     norms = np.sqrt((mat * mat).sum(axis=1, keepdims=True))
     return np.where(norms > 0, mat / np.where(norms > 0, norms, 1.0), 0.0)

@@ -19,6 +19,10 @@ def run_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     return corpus_of(spark, tables_dir)
 
 
+def run_corpus_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.corpus_defaults(corpus_of(spark, tables_dir))
+
+
 def run_join_work_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.join_work_tags(*relational(spark, tables_dir))
 

@@ -50,7 +50,7 @@ def apply_records(works: DataFrame, tags: DataFrame, work_tags: DataFrame, lates
         "object_key", "stored_at", "body", "reason")
     new_works = MT.upsert_works(works, incoming, insert_at)
     names = MT.tag_lists(incoming)
-    new_tags = MT.upsert_tags(tags, names)
+    new_tags = MT.upsert_tags(tags, names, work_tags)
     links = MT.resolve_tag_ids(names, new_tags)
     new_links = MT.replace_work_tags(work_tags, links, names.select("work_id"))
     return LoadResult(new_works, new_tags, new_links, quarantine)

@@ -7,11 +7,13 @@ version of a store and published together, so a reader never sees a half-written
 
 from __future__ import annotations
 
+import inspect
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tagloom.functions import metadata, text
 from tagloom.functions.metadata import META_FEATURES
 from tagloom.operators import corpus as C
 from tagloom.operators import features as FE
@@ -89,10 +91,12 @@ def train_model(spark: SparkSession, works: DataFrame, tags: DataFrame, work_tag
 
 def model_root(spark: SparkSession, tables_dir: str,
                params: FE.FeatureParams = FE.DEFAULT_PARAMS) -> str:
-    """The model folder for these input tables and parameters: a new table file, a rewrite
-    or other parameters give another folder."""
+    """The model folder for these input tables, parameters and rules: a new table file, a rewrite,
+    other parameters or any change to the code that cleans texts and builds features give
+    another folder."""
     paths = [f"{tables_dir.rstrip('/')}/{name}.parquet" for name in ("works", "tags", "work_tags")]
-    key = fs.fingerprint(spark, paths, repr(params))
+    rules = "".join(inspect.getsource(module) for module in (text, metadata, C, FE))
+    key = fs.fingerprint(spark, paths, repr(params) + rules)
     return f"{shared_dir(spark)}/tagloom/models/{key}"
 
 

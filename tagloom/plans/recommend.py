@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagloom.operators.corpus import display_index
 from tagloom.operators import similarity as S
 from tagloom.plans.model import SparseModel, trained_model
 from tagloom.session import run_dir
@@ -27,6 +28,9 @@ class Recommendations(NamedTuple):
     unknown_seeds: DataFrame
 
 
+BUSIEST_WORK = 10000001
+
+
 def requested_seeds(seed_requests: DataFrame) -> DataFrame:
     """(work_id) distinct non-null seeds named by the requests."""
     return seed_requests.where(F.col("work_id").isNotNull()).select("work_id").distinct()
@@ -63,6 +67,24 @@ def recommend_sparse(model: SparseModel, seeds: DataFrame, n: int = DEFAULT_N) -
     return Recommendations(S.attach_display(ranked, model.index), unknown)
 
 
+def _for_one(recs: Recommendations, work_id: int) -> DataFrame:
+    if not recs.unknown_seeds.isEmpty():
+        raise LookupError(f"work {work_id} is unknown")
+    return recs.rows.drop("seed_id")
+
+
+def recommend_work(model: SparseModel, work_id: int, n: int = DEFAULT_N) -> DataFrame:
+    """The ``n`` works most similar to one work; raises LookupError when it is unknown."""
+    seed = model.index.sparkSession.createDataFrame([(work_id,)], "work_id long")
+    return _for_one(recommend_sparse(model, seed, n), work_id)
+
+
+def recommend_point(vectors: DataFrame, work_id: int, n: int = DEFAULT_N) -> DataFrame:
+    """The same by the vector collection; raises LookupError when the work has no point."""
+    seed = vectors.sparkSession.createDataFrame([(work_id,)], "work_id long")
+    return _for_one(recommend_dense(vectors, seed, n), work_id)
+
+
 def dense_cosine(vectors: DataFrame, seeds: DataFrame) -> DataFrame:
     items = dense_items(vectors)
     seed_vecs, _ = _known(seeds, items)
@@ -129,6 +151,21 @@ def run_recommend_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recs.rows
 
 
+def run_recommend_work(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten works most similar to the catalogue's busiest work."""
+    return recommend_work(trained_model(spark, tables_dir), BUSIEST_WORK)
+
+
+def run_attach_display(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dense recommendations with the works' current display fields instead of the collection's
+    copies; recommended ids that are no longer works are left out."""
+    recs = recommend_dense(read_table(spark, tables_dir, "vectors"),
+                           requested_seeds(read_table(spark, tables_dir, "seed_requests")))
+    current = display_index(read_table(spark, tables_dir, "works"))
+    return (recs.rows.select("seed_id", "rank", "work_id", "similarity").join(current, "work_id")
+            .select("seed_id", "rank", "work_id", "title", "similarity", "kudos", "words", "complete", "rating", "authors"))
+
+
 def run_answer_requests_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = trained_model(spark, tables_dir)
     return answer_requests(read_table(spark, tables_dir, "seed_requests"), sparse_items(model),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tagloom.operators import maintenance as MT
@@ -47,16 +48,26 @@ def run_tables_init(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the tables in a new folder, check the given tables against the declared
     schema, and return the declared schema."""
     init_tables(spark, run_dir(spark, "tables"))
-    for df, schema in zip(relational(spark, tables_dir), RELATIONAL.values()):
-        check_schema(df, schema)
+    for name, schema in RELATIONAL.items():
+        check_schema(spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet"), schema)
     return schema_listing(spark)
 
 
+def check_same_rows(stored: DataFrame, given: DataFrame, name: str) -> None:
+    """Raise when the tables differ in any row or in how often a row occurs."""
+    digest = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)"))).first()
+    if digest(stored) != digest(given):
+        raise ValueError(f"{name} was not read back as it was written")
+
+
 def run_tables_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three tables and read them back with declared schemas."""
     store = VersionedStore(spark, run_dir(spark, "tables"))
     works, tags, work_tags = relational(spark, tables_dir)
-    store.write({"works": works, "tags": tags, "work_tags": work_tags})
+    given = {"works": works, "tags": tags, "work_tags": work_tags}
+    store.write(given)
+    for name, df in given.items():
+        check_same_rows(store.read(name, RELATIONAL[name]), df, name)
     return store.read("works", RELATIONAL["works"])
 
 

@@ -3,6 +3,8 @@ local disks, HDFS and object stores."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -21,21 +23,28 @@ def exists(spark: SparkSession, path: str) -> bool:
 def create_exclusive(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small file holding ``text``; False when the file already exists.
 
-    Creation without overwrite is atomic, which makes such a file a safe commit marker.
+    The text is written under another name, starting with ``_``, and the file is then renamed,
+    so a job that stops on the way leaves no marker, and never an empty one.  Renaming does not
+    replace a file; storage without atomic renames needs a single writer for each folder.
     """
     fs, jpath = _fs(spark, path)
     if fs.exists(jpath):
         return False
+    jvm = spark.sparkContext._jvm
+    draft = jvm.org.apache.hadoop.fs.Path(jpath.getParent(), f"_{uuid.uuid4().hex}")
+    out = fs.create(draft, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    options = spark.sparkContext._gateway.new_array(getattr(jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
     try:
-        out = fs.create(jpath, False)
+        context.rename(fs.makeQualified(draft), fs.makeQualified(jpath), options)
     except Exception as exc:  # the JVM raises FileAlreadyExistsException on a lost race
         if "AlreadyExists" in str(exc):
             return False
         raise
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
     return True
 
 
@@ -56,11 +65,13 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
-    """Names of the entries directly under ``path``; empty when it does not exist."""
+    """Names of the entries directly under ``path``, but for those that start with ``_``; empty
+    when it does not exist."""
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
+    names = (status.getPath().getName() for status in fs.listStatus(jpath))
+    return sorted(name for name in names if not name.startswith("_"))
 
 
 def fingerprint(spark: SparkSession, paths: list[str], extra: str = "") -> str:

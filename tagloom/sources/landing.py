@@ -23,7 +23,7 @@ from tagloom.functions import text as X
 from tagloom.schemas import RAW_FIELDS, WORK_OBJECTS
 from tagloom.sources import fs
 
-KEY_PATTERN = r"^works/([0-9]+)\.json$"
+KEY_PATTERN = r"^works/([0-9]+)\.json\z"
 REFRESH_WINDOW = dt.timedelta(days=7)
 
 # JSON types, as schema_of_variant names them, that each declared field accepts.
@@ -60,16 +60,15 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     not one JSON object) or 'work_id' (the body's work_id is not a JSON integer equal to the
     key's number), the first failing test in that order.
     """
-    v = F.try_parse_json(F.col("body"))
+    # Read as the elements of a list: one JSON object and nothing after it gives one element.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
+    v = F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
     parsed = objects.select("object_key", "stored_at", "body",
                             key_work_id(F.col("object_key")).alias("key_id"), v.alias("v"))
-    # A JSON text that parses and starts with '{' is an object; the closing brace rules out
-    # trailing text after it.  Only JSON whitespace can surround a parsed value.
-    stripped = F.btrim(F.col("body"), F.lit(" \t\n\r"))
-    is_object = F.col("v").isNotNull() & stripped.startswith("{") & stripped.endswith("}")
+    is_object = F.col("v").isNotNull() & F.btrim(F.col("body"), F.lit(" \t\n\r")).startswith("{")
     wid_kind = F.schema_of_variant(F.variant_get("v", "$.work_id", "variant"))
     wid = F.try_variant_get("v", "$.work_id", "bigint")
-    reason = (F.when(F.col("key_id").isNull(), F.lit("key"))
+    reason = (F.when(~F.coalesce(F.col("object_key").rlike(KEY_PATTERN), F.lit(False)), F.lit("key"))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit("json"))
               .when(~F.coalesce((wid_kind == "BIGINT") & (wid == F.col("key_id")), F.lit(False)),
                     F.lit("work_id")))
@@ -145,13 +144,16 @@ def latest_fresh_objects(objects: DataFrame, as_of: dt.datetime,
 
     A fresh id's own key normally has a row past the cutoff, and then its latest version is
     among the recent rows.  Only ids made fresh by a differently written key (a leading zero)
-    fall back to the full history; when there are none, adaptive execution drops that branch.
+    fall back to the full history, which is read only if there are any.
     """
     recent = objects.where(F.col("stored_at") > cutoff(as_of, window))
     fresh = fresh_records(objects, as_of, window).select("work_id")
     found = latest_work_objects(recent, fresh)
-    found_ids = found.select(key_work_id(F.col("object_key")).alias("work_id"))
-    missing = fresh.join(found_ids, "work_id", "left_anti")
+    keyed = recent.select("object_key", key_work_id(F.col("object_key")).alias("work_id"))
+    own = keyed.where(F.col("object_key") == canonical_key(F.col("work_id"))).select("work_id")
+    missing = fresh.join(own, "work_id", "left_anti")
+    if missing.isEmpty():
+        return found
     return found.unionByName(latest_work_objects(objects, missing))
 
 

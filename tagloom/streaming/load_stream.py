@@ -6,47 +6,63 @@ The landing folder is read as a file stream; each micro-batch is applied in ``fo
   with the kept latest versions, so a late older row never overwrites newer data;
 * works whose latest version changed are upserted, their tag names added and their links
   replaced (an invalid latest version is quarantined and skipped);
-* the three tables, the latest versions and the quarantine are written as one version of a
-  store named after the batch id and published atomically.
+* every row of the batch that cannot be loaded is added to the quarantine;
+* the three tables, the latest versions, the quarantine and the number of the last batch of each
+  stream are written as one version of a store and published atomically.
 
-Stream progress is checkpointed; a batch replayed after a restart finds its version already
-published and is skipped, so no batch is lost or applied twice.
+Stream progress is checkpointed.  A batch replayed after a restart is known by its stream and
+number and skipped, so no batch is lost or applied twice; a stream with a new checkpoint is
+another stream, and all its batches are applied.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import json
+
+from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagloom.plans.load import apply_records
+from tagloom.plans.load import apply_records, current_tables
 from tagloom.schemas import RELATIONAL, WORK_OBJECTS
 from tagloom.session import Persisted
-from tagloom.sources import landing as L
+from tagloom.sources import fs, landing as L
 from tagloom.sources.store import VersionedStore
 
-LATEST = "latest_objects"
+LATEST, APPLIED = "latest_objects", "applied_batches"
+QUARANTINE_SCHEMA = "object_key string, stored_at timestamp, body string, reason string"
+APPLIED_SCHEMA = "stream string, batch long"
 
 
-def _state(spark: SparkSession, store: VersionedStore, base: tuple[DataFrame, DataFrame, DataFrame]):
-    if store.current() is None:
-        return (*base, spark.createDataFrame([], WORK_OBJECTS))
-    return (*(store.read(n, RELATIONAL[n]) for n in ("works", "tags", "work_tags")),
-            store.read(LATEST, WORK_OBJECTS))
+def _newest(spark: SparkSession, store: VersionedStore, name: str, schema) -> DataFrame:
+    """The table of the newest version that has it; other jobs may have published since."""
+    version = next((v for v in reversed(store.versions()) if store.has(name, v)), None)
+    return spark.createDataFrame([], schema) if version is None else store.read(name, version=version)
 
 
-def apply_batch(spark: SparkSession, store: VersionedStore, base, batch: DataFrame, batch_id: int) -> None:
-    """Apply one micro-batch of landing rows and publish the result as version ``batch_id``."""
-    if store.is_published(batch_id):
+def apply_batch(spark: SparkSession, store: VersionedStore, base, batch: DataFrame, stream: str, batch_id: int) -> None:
+    """Apply one micro-batch of landing rows and publish the result as a new version."""
+    applied = _newest(spark, store, APPLIED, APPLIED_SCHEMA)
+    if not applied.where((F.col("stream") == stream) & (F.col("batch") >= batch_id)).isEmpty():
         return
-    works, tags, work_tags, latest = _state(spark, store, base)
+    works, tags, work_tags = current_tables(spark, store, base)
+    latest = _newest(spark, store, LATEST, WORK_OBJECTS)
     with Persisted() as keep:
+        batch = keep(batch)
         arrived = keep(L.latest_work_objects(batch))
         seen = latest.join(arrived.select("object_key"), "object_key", "left_semi")
         merged = L.latest_objects(arrived.unionByName(seen))
         changed = keep(merged.join(seen, ["object_key", "stored_at", "body"], "left_anti"))
         result = apply_records(works, tags, work_tags, changed, "stored_at", keep)
         kept_latest = latest.join(changed.select("object_key"), "object_key", "left_anti").unionByName(changed)
-        store.write({**result.tables(), LATEST: kept_latest}, version=batch_id)
+        rejected = _newest(spark, store, "quarantine", QUARANTINE_SCHEMA).unionByName(L.rejected_records(batch))
+        others = applied.where(F.col("stream") != stream)
+        store.write({**result.tables(), "quarantine": rejected, LATEST: kept_latest,
+                     APPLIED: others.union(spark.createDataFrame([(stream, batch_id)], APPLIED_SCHEMA))})
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps with its checkpoint."""
+    return json.loads(fs.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
 
 
 def start_stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFrame, DataFrame, DataFrame],
@@ -60,7 +76,7 @@ def start_stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFra
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     stream = reader.parquet(landing_dir)
     return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: apply_batch(spark, store, base, df, batch_id))
+            .foreachBatch(lambda df, batch_id: apply_batch(spark, store, base, df, stream_id(spark, checkpoint), batch_id))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
@@ -69,9 +85,12 @@ def start_stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFra
 def stream_load(spark: SparkSession, landing_dir: str, base: tuple[DataFrame, DataFrame, DataFrame],
                 root: str, checkpoint: str, max_files_per_trigger: int | None = None,
                 timeout_s: int | None = None) -> DataFrame:
-    """Run the stream until the landed files are consumed and return works as published."""
+    """Run the stream until the landed files are consumed and return works as published.  If that
+    takes longer than ``timeout_s``, the stream is stopped and TimeoutError is raised."""
     query = start_stream_load(spark, landing_dir, base, root, checkpoint, max_files_per_trigger)
-    query.awaitTermination(timeout_s)
+    if query.awaitTermination(timeout_s) is False:
+        query.stop()
+        raise TimeoutError(f"the landed files were not consumed within {timeout_s} seconds")
     if query.exception() is not None:
         raise query.exception()
     store = VersionedStore(spark, root)

@@ -83,3 +83,16 @@ def test_repartitioning_changes_nothing(spark, sparse):
     a = sorted(S.top_neighbours(df, df, "sparse", 5, tile_rows=6).collect())
     b = sorted(S.top_neighbours(df.repartition(13), df.repartition(3), "sparse", 5, tile_rows=9).collect())
     assert a == b
+
+
+def test_single_seed_call(spark, sf001):
+    from tagloom.plans import recommend as R
+    from tagloom.sources.tables import read_table
+
+    vectors = read_table(spark, sf001, "vectors")
+    seed = vectors.selectExpr("min(work_id)").first()[0]
+    one = R.recommend_point(vectors, seed, 4)
+    many = R.recommend_dense(vectors, spark.createDataFrame([(seed,)], "work_id long"), 4).rows.drop("seed_id")
+    assert sorted(one.collect()) == sorted(many.collect()) and one.count() == 4
+    with pytest.raises(LookupError, match="-5"):
+        R.recommend_point(vectors, -5)

@@ -6,7 +6,8 @@ import os
 
 from tagloom.plans import load as LD
 from tagloom.schemas import RAW_FIELDS, TAGS, WORK_OBJECTS, WORK_TAGS
-from tagloom.sources.landing import LandingArea
+from tagloom.plans.tables import init_tables
+from tagloom.sources.landing import LandingArea, parse_objects
 from tagloom.sources.store import VersionedStore
 from tagloom.streaming.load_stream import stream_load
 from tests.helpers import works_frame
@@ -108,3 +109,43 @@ def test_store_moves_to_next_free_version(spark, scratch):
     assert store.write({"t": spark.range(7)}) == 2
     store.current = original
     assert store.read("t").count() == 7
+
+
+def test_stopped_publication_leaves_no_version(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    store.write({"t": spark.range(2)})
+    # what a job leaves that stops before its marker is complete
+    open(os.path.join(scratch, "_published", "_draft"), "w").close()
+    assert store.versions() == [0] and store.write({"t": spark.range(3)}) == 1 and store.read("t").count() == 3
+
+
+def test_new_tags_never_take_the_id_of_a_missing_tag(spark):
+    works, tags, _ = base(spark)
+    links = spark.createDataFrame([(1, 1), (9, 70)], WORK_TAGS)  # tag 70 is gone
+    rows = spark.createDataFrame([("works/1.json", T0, body(1, 3, "A,C"))], WORK_OBJECTS)
+    result = LD.apply_records(works, tags, links, rows, T0)
+    names = {r.name: r.id for r in result.tags.collect()}
+    assert names["A"] == 1 and names["C"] > 70
+
+
+def test_new_checkpoint_loses_no_batch_and_rejects_stay(spark, scratch):
+    root = os.path.join(scratch, "tables")
+    for k in range(2):
+        landing = os.path.join(scratch, f"landing{k}")
+        _write_files(spark, landing, [[(f"works/{k + 2}.json", T0, body(k + 2, k)), (f"stray{k}", T0, "{torn")]])
+        works = stream_load(spark, landing, base(spark), root, os.path.join(scratch, f"checkpoint{k}"), timeout_s=300)
+    assert sorted(r.work_id for r in works.collect()) == [1, 2, 3]
+    assert sorted(r.object_key for r in VersionedStore(spark, root).read("quarantine").collect()) == ["stray0", "stray1"]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    good = body(1, 3)
+    bodies = [good, f" {good}\n", good + '{"x":2}', good + " junk }", good + ",null", f"[{good}]", "", None]
+    rows = spark.createDataFrame([("works/1.json", T0, b) for b in bodies] + [("works/1.json\n", T0, good), (f"works/{10**30}.json", T0, good)], WORK_OBJECTS)
+    assert [r.reason for r in parse_objects(rows).collect()] == [None, None] + ["json"] * 6 + ["key", "work_id"]
+
+
+def test_init_leaves_existing_tables_alone(spark, scratch):
+    spark.createDataFrame([(5, "kept")], TAGS).write.parquet(os.path.join(scratch, "tags"))
+    assert sorted(init_tables(spark, scratch)) == ["work_tags", "works"]
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "tags")).collect()] == [(5, "kept")]
