@@ -25,7 +25,7 @@ from tagloom.llm.flat import map_texts
 #: How texts are cut before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KIND = T.StructType().add("n_tokens", "long").add("ids", "binary")
-MEMO, STATES, NEVER = 200_000, 50_000, 1 << 31
+MEMO, STATES, PAIRS, NEVER = 300_000, 30_000, 300_000, 1 << 31
 _blank_after_space = re.compile(r" (?:\s|$)")
 
 
@@ -52,6 +52,7 @@ class Transducer:
             for b in token:
                 node = self.tree.setdefault(node << 8 | b, len(self.tree) + 1)
             self.ends[node] = rank
+        self.fits: dict[int, bool] = {}
         self.made: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.known = {(-1, (((), 0),)): 0}
         self.states = [(-1, (((), 0),))]
@@ -124,15 +125,21 @@ class Transducer:
         """The rest of a pre-token without new states: all branches are followed side by side."""
         last, branches = self.states[state]
         branches = [(node, functools.reduce(lambda path, t: (path, t), pending, (None, last))) for pending, node in branches]
-        tree, ends, tokens, fit = self.tree, self.ends, self.tokens, self._fit
+        tree, ends, fits = self.tree, self.ends, self.fits
         for byte in data:
             ahead, whole = [], None
             for node, path in branches:
                 node = tree.get(node << 8 | byte)
                 if node is not None:
                     ahead.append((node, path))
-                    if whole is None and node in ends and fit(path[1], tokens[ends[node]]):
-                        whole = 0, (path, ends[node])
+                    if whole is None and (token := ends.get(node)) is not None:
+                        fit = fits.get(path[1] << 20 | token)
+                        if fit is None:
+                            fit = self._fit(path[1], self.tokens[token])
+                            if len(fits) < PAIRS:
+                                fits[path[1] << 20 | token] = fit
+                        if fit:
+                            whole = 0, (path, token)
             ahead.append(whole)
             branches = ahead
         path, out = branches[-1][1], []
@@ -160,7 +167,8 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Packed ids (little-endian, 32 bits) of a stretch of text, remembered."""
+    """Packed ids (little-endian, 32 bits) of a stretch of text; those of single pre-tokens are
+    remembered, the first ``MEMO`` of them."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -168,10 +176,10 @@ class Encoder(dict):
 
     def __missing__(self, stretch: str) -> bytes:
         words = self.split(stretch)
-        if len(words) == 1:
-            packed = struct.pack(f"<{len(ids)}I", *ids) if (ids := self.transducer.encode(stretch.encode())) else b""
-        else:
-            packed = b"".join([self[word] for word in words])
+        if len(words) != 1:
+            return b"".join([self[word] for word in words])
+        ids = self.transducer.encode(stretch.encode())
+        packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < MEMO:
             self[stretch] = packed
         return packed

@@ -108,7 +108,7 @@ def fit_chain(rows: np.ndarray, ids: np.ndarray, labels: np.ndarray, folds: int
     return chain
 
 
-def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *, max_rows: int = 20_000) -> list[Linear]:
+def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *, max_rows: int = 10_000) -> list[Linear]:
     """Chain of models for the 0/1 columns ``categories`` of ``labels`` (by doc_id), in order.
 
     Learned from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
@@ -129,10 +129,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *,
 
     seen = map_texts(texts, ["_id", *[f"_{k}" for k in range(len(categories))]], "words", T.StructType().add("ids", "binary"), start)
     found = seen.select("*", "words.ids").drop("words").toArrow().sort_by("_id")
-    ids = [np.frombuffer(x, np.int32) for x in found["ids"].to_pylist()]
-    rows = np.repeat(np.arange(len(ids)), [len(x) for x in ids])
+    lists = [np.frombuffer(x, np.int32) for x in found["ids"].to_pylist()]
+    rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
+    ids = np.concatenate([*lists, np.zeros(0, np.int32)])
+    several = np.bincount(ids, minlength=1 << BITS)[ids] > 2  # no model looks at rarer features
     given = np.column_stack([found[f"_{k}"].to_numpy().astype(float) for k in range(len(categories))])
-    return fit_chain(rows, np.concatenate([*ids, np.zeros(0, np.int32)]).astype(np.int64), given)
+    return fit_chain(rows[several], ids[several], given)
 
 
 def score_toxicity(docs: DataFrame, chain: list[Linear], keep: list[str], into: str = "toxicity") -> DataFrame:
