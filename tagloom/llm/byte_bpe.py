@@ -25,7 +25,7 @@ from tagloom.llm.flat import map_texts
 #: How texts are cut before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KIND = T.StructType().add("n_tokens", "long").add("ids", "binary")
-MEMO, STATES, PAIRS, NEVER = 300_000, 30_000, 300_000, 1 << 31
+MEMO, STATES, PAIRS, NEVER = 250_000, 30_000, 200_000, 1 << 31
 _blank_after_space = re.compile(r" (?:\s|$)")
 
 
