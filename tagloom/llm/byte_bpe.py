@@ -11,7 +11,6 @@ import base64
 import codecs
 import functools
 import gc
-import re
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -25,8 +24,7 @@ from tagloom.llm.flat import map_texts
 #: How texts are cut before merging: contractions, words, numbers, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KIND = T.StructType().add("n_tokens", "long").add("ids", "binary")
-MEMO, STATES, PAIRS, NEVER = 250_000, 30_000, 200_000, 1 << 31
-_blank_after_space = re.compile(r" (?:\s|$)")
+MEMO, STATES, PAIRS, HEAD, NEVER = 250_000, 30_000, 600_000, 4, 1 << 31
 
 
 def read_ranks(lines: Iterable[str]) -> dict[bytes, int]:
@@ -39,8 +37,8 @@ class Transducer:
 
     A state is the last emitted token and the open branches: the tokens that a branch has still to
     emit and where it stands in the tree of all tokens.  States and their transitions are made
-    when first met; once there are ``STATES`` of them, whatever
-    they do not cover is read by following all branches, which gives the same tokens.
+    when first met; once there are ``STATES`` of them, whatever they do not cover is read by
+    following single branches, which gives the same tokens.
     """
 
     def __init__(self, ranks: dict[bytes, int]):
@@ -52,6 +50,10 @@ class Transducer:
             for b in token:
                 node = self.tree.setdefault(node << 8 | b, len(self.tree) + 1)
             self.ends[node] = rank
+        self.reach: dict[bytes, int] = {}  # length of the longest token with these HEAD first bytes
+        for token in ranks:
+            if len(token) >= HEAD:
+                self.reach[token[:HEAD]] = max(self.reach.get(token[:HEAD], 0), len(token))
         self.fits: dict[int, bool] = {}
         self.made: dict[bytes, tuple[bytes, bytes] | None] = {}
         self.known = {(-1, (((), 0),)): 0}
@@ -121,43 +123,45 @@ class Transducer:
         self.steps[state << 8 | byte] = to, out
         return to, out
 
-    def _read_on(self, state: int, data: bytes) -> list[int]:
-        """The rest of a pre-token without new states: all branches are followed side by side."""
-        last, branches = self.states[state]
-        branches = [(node, functools.reduce(lambda path, t: (path, t), pending, (None, last))) for pending, node in branches]
-        tree, ends, fits = self.tree, self.ends, self.fits
-        for byte in data:
-            ahead, whole = [], None
-            for node, path in branches:
-                node = tree.get(node << 8 | byte)
-                if node is not None:
-                    ahead.append((node, path))
-                    if whole is None and (token := ends.get(node)) is not None:
-                        fit = fits.get(path[1] << 20 | token)
-                        if fit is None:
-                            fit = self._fit(path[1], self.tokens[token])
-                            if len(fits) < PAIRS:
-                                fits[path[1] << 20 | token] = fit
-                        if fit:
-                            whole = 0, (path, token)
-            ahead.append(whole)
-            branches = ahead
-        path, out = branches[-1][1], []
-        while path[0] is not None:
-            path, token = path
-            out.append(token)
-        return out[::-1]
+    def _read_on(self, last: int, data: bytes) -> list[int]:
+        """What follows token ``last``, without new states: branches are followed one at a time.
+
+        The longest token that fits is tried first.  All ways to a place end in the same token, so
+        a place from which no token led on is never entered again.
+        """
+        ranks, reach, fits = self.ranks, self.reach, self.fits
+        out, at, end, closed = [], 0, len(data), set()
+        while at < end:
+            for stop in range(min(at + reach.get(data[at : at + HEAD], HEAD - 1), end), at, -1):
+                token = ranks.get(data[at:stop])
+                if token is None or stop in closed:
+                    continue
+                pair = last << 20 | token
+                fit = fits.get(pair)
+                if fit is None:
+                    if len(fits) >= PAIRS:
+                        fits.clear()  # the common pairs soon come back
+                    fit = fits[pair] = self._fit(last, data[at:stop])
+                if fit:
+                    out.append((last, at, token))
+                    last, at = token, stop
+                    break
+            else:
+                closed.add(at)
+                last, at, _ = out.pop()
+        return [token for _, _, token in out]
 
     def encode(self, data: bytes) -> list[int]:
         """Token ids of one pre-token; one that is itself a token is that token."""
         if data in self.ranks:
             return [self.ranks[data]]
         state, out = 0, []
-        for k, byte in enumerate(data):
+        for byte in data:
             step = self.steps.get(state << 8 | byte)
             if step is None:
                 if len(self.states) >= STATES:
-                    return out + self._read_on(state, data[k:])
+                    read = sum(len(self.tokens[token]) for token in out)
+                    return out + self._read_on(out[-1] if out else -1, data[read:])
                 step = self._step(state, byte)
             state = step[0]
             if step[1]:
@@ -167,29 +171,21 @@ class Transducer:
 
 
 class Encoder(dict):
-    """Packed ids (little-endian, 32 bits) of a stretch of text; those of single pre-tokens are
-    remembered, the first ``MEMO`` of them."""
+    """Packed ids (little-endian, 32 bits) of pre-tokens; the first ``MEMO`` are remembered."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer, self.split = Transducer(ranks), regex.compile(PATTERN).findall
 
-    def __missing__(self, stretch: str) -> bytes:
-        words = self.split(stretch)
-        if len(words) != 1:
-            return b"".join([self[word] for word in words])
-        ids = self.transducer.encode(stretch.encode())
+    def __missing__(self, word: str) -> bytes:
+        ids = self.transducer.encode(word.encode())
         packed = struct.pack(f"<{len(ids)}I", *ids)
         if len(self) < MEMO:
-            self[stretch] = packed
+            self[word] = packed
         return packed
 
     def encode(self, text: str) -> bytes:
-        """A single space before a sign always begins a pre-token, so texts are cut there first."""
-        if _blank_after_space.search(text):
-            return b"".join(map(self.__getitem__, self.split(text)))
-        first, *rest = text.split(" ")
-        return self[first] + b"".join([self[" " + word] for word in rest])
+        return b"".join(map(self.__getitem__, self.split(text)))
 
 
 def decode_stream(ids: np.ndarray, tokens: dict[int, bytes], at_once: int = 4096) -> Iterator[str]:
