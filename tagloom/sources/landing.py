@@ -128,14 +128,19 @@ def latest_objects(objects: DataFrame) -> DataFrame:
 
 
 def latest_work_objects(objects: DataFrame, ids: DataFrame | None = None) -> DataFrame:
-    """Latest version of the key works/<id>.json for each id (all ids when ``ids`` is None)."""
+    """Latest version of the key works/<id>.json for each id (all ids when ``ids`` is None).
+
+    Versions are reduced by work id before the join on it, so bodies are shuffled once and a
+    work with very many versions sends one from each partition.
+    """
     keyed = objects.select("object_key", "stored_at", "body",
                            key_work_id(F.col("object_key")).alias("work_id"))
     keyed = keyed.where(F.col("work_id").isNotNull()
                         & (F.col("object_key") == canonical_key(F.col("work_id"))))
+    latest = keyed.groupBy("work_id").agg(F.max(F.struct("stored_at", "body")).alias("m"))
     if ids is not None:
-        keyed = keyed.join(ids.select("work_id").distinct(), "work_id", "left_semi")
-    return latest_objects(keyed.select("object_key", "stored_at", "body"))
+        latest = latest.join(ids.select("work_id").distinct(), "work_id", "left_semi")
+    return latest.select(canonical_key(F.col("work_id")).alias("object_key"), "m.stored_at", "m.body")
 
 
 def latest_fresh_objects(objects: DataFrame, as_of: dt.datetime,
