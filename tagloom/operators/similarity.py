@@ -73,7 +73,7 @@ def _dense_parts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return mat, np.sqrt((mat * mat).sum(axis=1))
 
 
-def _tile_scores(kind: str, top_k: int | None, exclude_self: bool):
+def _tile_scores(kind: str, ranked: bool, exclude_self: bool):
     def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
         if len(q) == 0 or len(it) == 0:
             return pd.DataFrame({"seed_id": pd.Series(dtype="int64"),
@@ -95,16 +95,17 @@ def _tile_scores(kind: str, top_k: int | None, exclude_self: bool):
         valid = np.ones(scores.shape, dtype=bool)
         if exclude_self:
             valid = qid[:, None] != iid[None, :]
-        if top_k is None:
+        if not ranked:
             r, c = np.nonzero(valid)
             return pd.DataFrame({"seed_id": qid[r], "work_id": iid[c], "score": scores[r, c]})
         # Best items first: rounded score descending, then item id ascending; invalid last.
         key = np.where(valid, -np.round(scores, RANK_DECIMALS), np.inf)
         order = np.lexsort((np.broadcast_to(iid, scores.shape), key), axis=1)
-        order = order[:, :min(top_k, len(iid))]
-        r = np.repeat(np.arange(len(qid)), order.shape[1])
+        wanted = q["n"].to_numpy(dtype=np.int64)
+        order = order[:, :min(wanted.max(), len(iid))]
+        r, place = np.divmod(np.arange(order.size), order.shape[1])
         c = order.reshape(-1)
-        keep = valid[r, c]
+        keep = valid[r, c] & (place < wanted[r])
         return pd.DataFrame({"seed_id": qid[r[keep]], "work_id": iid[c[keep]],
                              "score": scores[r[keep], c[keep]]})
 
@@ -123,16 +124,18 @@ def _tile_counts(spark, n_seeds: int, n_items: int, tile_rows: int) -> tuple[int
     return seed_tiles, item_tiles
 
 
-def score_pairs(seeds: DataFrame, items: DataFrame, kind: str, top_k: int | None = None,
+def score_pairs(seeds: DataFrame, items: DataFrame, kind: str, top_k: int | str | None = None,
                 exclude_self: bool = True, tile_rows: int | None = None) -> DataFrame:
-    """(seed_id, work_id, score) for every seed against every item, or each seed's top_k.
+    """(seed_id, work_id, score) for every seed against every item, or each seed's top_k of every
+    item tile.  ``top_k`` may name a column of ``seeds`` that holds each seed's own number.
 
     ``kind`` is 'sparse' (columns id, idx, val, norm) or 'dense' (columns id, vector).
     Score is the cosine similarity in double precision, 0 when either side has zero length.
     """
     spark = seeds.sparkSession
     cols = ["id", "idx", "val", "norm"] if kind == "sparse" else ["id", "vector"]
-    seeds = seeds.select(*cols)
+    wanted = F.col(top_k) if isinstance(top_k, str) else F.lit(top_k)
+    seeds = seeds.select(*cols, wanted.cast("long").alias("n"))
     items = items.select(*cols)
     rows = tile_rows or (SPARSE_TILE_ROWS if kind == "sparse" else DENSE_TILE_ROWS)
     seed_tiles, item_tiles = _tile_counts(spark, seeds.count(), items.count(), rows)
@@ -140,18 +143,22 @@ def score_pairs(seeds: DataFrame, items: DataFrame, kind: str, top_k: int | None
     fan = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     # The seed side gets its own column names: seeds are often drawn from the items.
     s = (seeds.withColumn("st", tile(seed_tiles)).withColumn("it", fan(item_tiles))
-         .select("st", "it", *[F.col(c).alias(f"q_{c}") for c in cols]))
+         .select("st", "it", *[F.col(c).alias(f"q_{c}") for c in [*cols, "n"]]))
     i = items.withColumn("it", tile(item_tiles)).withColumn("st", fan(seed_tiles))
     return (s.groupBy("st", "it").cogroup(i.groupBy("st", "it"))
-            .applyInPandas(_tile_scores(kind, top_k, exclude_self), SCORE_SCHEMA))
+            .applyInPandas(_tile_scores(kind, top_k is not None, exclude_self), SCORE_SCHEMA))
 
 
-def rank_top(scores: DataFrame, n: int, group: str = "seed_id") -> DataFrame:
-    """Keep each group's n best rows: score rounded to 9 places descending, work_id ascending."""
+def rank_all(scores: DataFrame, group: str = "seed_id") -> DataFrame:
+    """Number each group's rows: score rounded to 9 places descending, work_id ascending."""
     order = Window.partitionBy(group).orderBy(F.round("score", RANK_DECIMALS).desc(),
                                               F.col("work_id").asc())
-    return (scores.withColumn("rank", F.row_number().over(order).cast("int"))
-            .where(F.col("rank") <= n))
+    return scores.withColumn("rank", F.row_number().over(order).cast("int"))
+
+
+def rank_top(scores: DataFrame, n: int, group: str = "seed_id") -> DataFrame:
+    """Keep each group's n best rows."""
+    return rank_all(scores, group).where(F.col("rank") <= n)
 
 
 def top_neighbours(seeds: DataFrame, items: DataFrame, kind: str, n: int,
@@ -208,8 +215,8 @@ def score_within_groups(seeds: DataFrame, items: DataFrame, kind: str, top_k: in
     tile = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     fan = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     s = (seeds.join(splits, "grp").withColumn("st", tile(F.col("sn"))).withColumn("it", fan(F.col("inn")))
-         .select("grp", "st", "it", *[F.col(c).alias(f"q_{c}") for c in cols]))
+         .select("grp", "st", "it", *[F.col(c).alias(f"q_{c}") for c in cols], F.lit(top_k).alias("q_n")))
     i = (items.join(splits, "grp").withColumn("it", tile(F.col("inn"))).withColumn("st", fan(F.col("sn")))
          .select("grp", "st", "it", *cols))
     return (s.groupBy("grp", "st", "it").cogroup(i.groupBy("grp", "st", "it"))
-            .applyInPandas(_tile_scores(kind, top_k, True), SCORE_SCHEMA))
+            .applyInPandas(_tile_scores(kind, True, True), SCORE_SCHEMA))

@@ -102,20 +102,14 @@ def answer_requests(seed_requests: DataFrame, items: DataFrame, display: DataFra
                     default_n: int = DEFAULT_N) -> DataFrame:
     """One ranked list per request, of the request's own size (null means ``default_n``).
 
-    Seeds are ranked once, to the largest size asked for; each request then takes its prefix,
-    so requests for the same seed share one ranking.
+    A seed is ranked once, to the largest size that its own requests ask for; each request then
+    takes its prefix, so requests for the same seed share one ranking.
     """
     sized = (seed_requests.where(F.col("work_id").isNotNull())
              .select("request_id", "work_id", F.coalesce("n", F.lit(default_n)).alias("size"))
              .where(F.col("size") >= 1))
-    seed_vecs, _ = _known(sized.select("work_id").distinct(), items)
-    largest = sized.join(seed_vecs.select(F.col("id").alias("work_id")), "work_id", "left_semi") \
-        .agg(F.max("size")).first()[0]
-    if largest is None:
-        spark = seed_requests.sparkSession
-        ranked = spark.createDataFrame([], "seed_id long, rank int, work_id long, score double")
-    else:
-        ranked = S.top_neighbours(seed_vecs, items, kind, int(largest))
+    largest = sized.groupBy(F.col("work_id").alias("id")).agg(F.max("size").alias("n"))
+    ranked = S.rank_all(S.score_pairs(items.join(largest, "id"), items, kind, top_k="n"))
     answered = (sized.withColumnRenamed("work_id", "seed_id")
                 .join(ranked, "seed_id").where(F.col("rank") <= F.col("size")))
     return S.attach_display(answered, display, seed_col="request_id")

@@ -78,6 +78,22 @@ def test_sparse_top_n(spark, sparse, tile_rows, n):
         assert [v for _, v in got[s]] == pytest.approx([v for _, v in want[s]], abs=1e-12)
 
 
+def test_each_seed_keeps_its_own_number(spark, dense):
+    ids, mat, df = dense
+    sizes = {i: k % 7 + 1 for k, i in enumerate(ids)}
+    seeds = df.join(spark.createDataFrame(list(sizes.items()), "id long, wanted int"), "id")
+    one_tile = S.score_pairs(seeds, df.where("id < 1003"), "dense", top_k="wanted").count()
+    assert one_tile == len(ids) - 1
+    got = {}
+    for r in S.rank_all(S.score_pairs(seeds, df, "dense", top_k="wanted", tile_rows=20)).orderBy("seed_id", "rank").collect():
+        got.setdefault(r.seed_id, []).append(r.work_id)
+    tiles = max(3, spark.sparkContext.defaultParallelism)
+    everything = _brute(ids, mat, ids)
+    for s, n in sizes.items():
+        assert got[s][:n] == [w for w, _ in _top({k: v for k, v in everything.items() if k[0] == s}, n)[s]]
+        assert len(got[s]) <= n * tiles
+
+
 def test_repartitioning_changes_nothing(spark, sparse):
     _, _, df = sparse
     a = sorted(S.top_neighbours(df, df, "sparse", 5, tile_rows=6).collect())
