@@ -8,6 +8,7 @@ so that it does not trust them more than it may later.
 from __future__ import annotations
 
 import dataclasses
+import functools
 
 import numpy as np
 import pyarrow as pa
@@ -60,8 +61,10 @@ class Linear:
 def fit(rows: np.ndarray, ids: np.ndarray, numbers: np.ndarray, y: np.ndarray, *,
         features: int = 1500, steps: int = 80, penalty: float = 0.3) -> Linear:
     """Fit on the ``features`` whose share differs most between the classes.  With one class only,
-    the model gives that class's smoothed share to everything."""
+    the model gives that class's smoothed share to everything, and without any row probability 0."""
     n, positive = len(y), y.sum()
+    if not n:
+        return Linear(np.zeros(0, np.int64), np.zeros(0), np.zeros(numbers.shape[1]), -np.inf)
     bias = float(np.log((positive + 0.5) / (n - positive + 0.5)))
     if not 0 < positive < n:
         return Linear(np.zeros(0, np.int64), np.zeros(0), np.zeros(numbers.shape[1]), bias)
@@ -111,11 +114,15 @@ def fit_chain(rows: np.ndarray, ids: np.ndarray, labels: np.ndarray, folds: int
 def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *, max_rows: int = 10_000) -> list[Linear]:
     """Chain of models for the 0/1 columns ``categories`` of ``labels`` (by doc_id), in order.
 
-    Learned from at most ``max_rows`` labelled documents, chosen by a hash of their ids.
+    For each category, up to ``max_rows`` of the documents whose label is known are chosen by a hash
+    of their ids; a category without any gets probability 0.  Of repeated labels the largest counts.
     """
-    chosen = labels.filter("doc_id is not null").dropDuplicates(["doc_id"]).select(
-        F.col("doc_id").alias("_id"), *[F.col(c).cast("double").alias(f"_{k}") for k, c in enumerate(categories)],
-    ).orderBy(F.xxhash64("_id"), "_id").limit(max_rows)
+    names = [f"_{k}" for k in range(len(categories))]
+    known = labels.select(F.col("doc_id").alias("_id"), *[F.col(c).cast("double").alias(n) for c, n in zip(categories, names)])
+    known = known.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_semi").groupBy("_id").agg(
+        *[F.max(n).alias(n) for n in names])
+    samples = [known.filter(F.col(n).isNotNull()).orderBy(F.xxhash64("_id"), "_id").limit(max_rows) for n in names]
+    chosen = functools.reduce(DataFrame.union, samples).distinct()
     texts = docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id"))
 
     def start():
@@ -127,13 +134,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *,
             return pa.StructArray.from_arrays([pa.array([x.tobytes() for x in out], pa.binary())], ["ids"])
         return apply
 
-    seen = map_texts(texts, ["_id", *[f"_{k}" for k in range(len(categories))]], "words", T.StructType().add("ids", "binary"), start)
+    seen = map_texts(texts, ["_id", *names], "words", T.StructType().add("ids", "binary"), start)
     found = seen.select("*", "words.ids").drop("words").toArrow().sort_by("_id")
     lists = [np.frombuffer(x, np.int32) for x in found["ids"].to_pylist()]
     rows = np.repeat(np.arange(len(lists), dtype=np.int32), [len(x) for x in lists])
     ids = np.concatenate([*lists, np.zeros(0, np.int32)])
     several = np.bincount(ids, minlength=1 << BITS)[ids] > 2  # no model looks at rarer features
-    given = np.column_stack([found[f"_{k}"].to_numpy().astype(float) for k in range(len(categories))])
+    given = np.column_stack([found[n].to_numpy().astype(float) for n in names])
     return fit_chain(rows[several], ids[several], given)
 
 

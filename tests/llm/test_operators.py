@@ -13,6 +13,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tagloom.llm import (byte_bpe, chat_format, decontamination, language_id, quality_rules, simhash, suffix_dedup,
                          token_counts, toxicity, url_filters)
 from tagloom.llm.queries import tokenizer_file
@@ -156,6 +157,22 @@ def test_toxicity_chain(spark):
     assert toxicity.score_toxicity(docs, none, ["doc_id"]).count() == 600
 
 
+def test_toxicity_learns_from_usable_labels(spark):
+    # Invented insults mark the toxic texts.  Most labels have no document or are unknown.
+    rows = [(i, "a quiet day by the river" + " blorgish" * (i % 3 == 0)) for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.range(20_000).selectExpr("id as doc_id", "if(id >= 100, 0, null) as rude", "if(id < 200, int(id % 3 = 0), null) as toxic")
+    chain = toxicity.learn_toxicity(docs, labels.union(labels.selectExpr("doc_id", "null", "null")), ["rude", "toxic"], max_rows=150)
+    scored = toxicity.score_toxicity(docs, chain, ["doc_id"]).collect()
+    assert all((r["toxicity"]["probabilities"][1] >= 0.5) == (r["doc_id"] % 3 == 0) for r in scored)
+
+
+def test_no_document_is_toxic_without_labels(spark, docs, scratch):
+    empty = spark.createDataFrame([], "doc_id long, quality int, toxic int")
+    empty.write.parquet(f"{scratch}/labels.parquet")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == docs.count()
+
+
 def test_near_duplicates(docs):
     got = by_id(simhash.near_duplicates(docs))
     prints = []
