@@ -2,7 +2,7 @@
 
 Of the hashes of all 7-word runs, each window of 7 neighbours keeps the smallest, for documents
 and benchmark items alike.  Any 13 words that both share therefore share a kept fingerprint, and
-comparing the words around it on both sides gives the shared windows.
+the windows around it are looked up among those of the items.
 """
 
 from __future__ import annotations
@@ -28,18 +28,23 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return span_hashes(prefix_hashes(VALUE[data]), starts, stops), np.searchsorted(starts, offsets)
 
 
-def run_hashes(words: np.ndarray, ends: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and hashes of the ``n``-word runs; ``ends`` has each word's document end."""
-    at = np.flatnonzero(np.arange(len(words)) + n <= ends)
+def whole_runs(ends: np.ndarray, n: int) -> np.ndarray:
+    """Positions where ``n`` words follow in the same document; ``ends`` has each word's document end."""
+    return np.flatnonzero(np.arange(len(ends)) + n <= ends)
+
+
+def run_hashes(words: np.ndarray, at: np.ndarray, n: int) -> np.ndarray:
+    """Hashes of the ``n``-word runs at the positions ``at``."""
     out = np.full(len(at), n, np.uint64)
     for k in range(n):
         out = mix(out * np.uint64(31) + words[at + k])
-    return at, out
+    return out
 
 
 def winnow(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the runs that are the smallest of some window of neighbours."""
-    at, runs = run_hashes(words, ends, GRAM)
+    at = whole_runs(ends, GRAM)
+    runs = run_hashes(words, at, GRAM)
     span = SHARED - GRAM + 1
     full = np.full(len(words) + span, np.iinfo(np.uint64).max, np.uint64)
     full[at] = runs
@@ -51,10 +56,20 @@ def winnow(words: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at[kept], runs[kept]
 
 
+def find_sorted(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``values`` occur in the sorted ``known``, and where."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    place = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    hit = np.flatnonzero(known[place] == values)
+    return hit, place[hit]
+
+
 class Benchmark:
-    """Word hashes of a bounded block of items, with their fingerprints in order.
+    """The distinct windows of a bounded block of items, each once with the items that have it.
 
-    An item of fewer than 13 words is one window by itself, found by the hash of all its words.
+    An item of fewer than 13 words is one window by itself.  Windows with the same items share one
+    of ``lists``, so that a passage of many items costs a text that has it no more than another.
     """
 
     def __init__(self, ids: list[str], texts: list[str | None]):
@@ -63,51 +78,61 @@ class Benchmark:
             hashes, begins = word_hashes(data, offsets)
             words.append(hashes)
             sizes.append(np.diff(begins))
-        self.ids, self.words, sizes = ids, np.concatenate(words), np.concatenate(sizes)
-        bounds = np.concatenate([[0], np.cumsum(sizes)])
-        self.item = np.repeat(np.arange(len(ids)), sizes)
-        self.starts, self.ends = bounds[:-1][self.item], bounds[1:][self.item]
-        at, prints = winnow(self.words, self.ends)
-        self.prints = {GRAM: self._ordered(prints, at)}
-        self.short = {}
-        for n in sorted({int(s) for s in sizes if 0 < s < SHARED}):
-            at, prints = run_hashes(self.words, self.ends, n)
-            own = sizes[self.item[at]] == n
-            self.short[n] = self._ordered(prints[own], at[own])
-
-    @staticmethod
-    def _ordered(prints: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        order = np.argsort(prints, kind="stable")
-        return prints[order], at[order]
-
-    @staticmethod
-    def _join(prints, at, table) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs (document position, item position) of equal fingerprints."""
-        known, where = table
-        first = np.searchsorted(known, prints)
-        hit = np.flatnonzero(known[np.minimum(first, len(known) - 1)] == prints) if len(known) else first[:0]
-        first, last = first[hit], np.searchsorted(known, prints[hit], "right")
-        n = last - first
-        step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        return np.repeat(at[hit], n), where[np.repeat(first, n) + step]
+        self.words, sizes = np.concatenate(words), np.concatenate(sizes)
+        item = np.repeat(np.arange(len(ids)), sizes)
+        ends = np.cumsum(sizes)[item]
+        self.prints = np.unique(winnow(self.words, ends)[1])
+        self.lists, numbers = [(i,) for i in ids], {}
+        self.windows = []
+        for n in sorted({min(int(s), SHARED) for s in sizes if s}):
+            at = whole_runs(ends, n)
+            at = at[np.minimum(sizes[item[at]], SHARED) == n]
+            while len(at):  # once, unless different windows have the same hash
+                hashes = run_hashes(self.words, at, n)
+                order = np.argsort(hashes, kind="stable")
+                at, hashes = at[order], hashes[order]
+                known, first, window = np.unique(hashes, return_index=True, return_inverse=True)
+                same = self._equal(self.words, at, at[first][window], n)
+                self.windows.append((n, known, at[first], self._list_numbers(ids, numbers, window[same], item[at[same]])))
+                at = np.sort(at[~same])
+
+    def _list_numbers(self, ids: list[str], numbers: dict[bytes, int], window: np.ndarray, item: np.ndarray) -> np.ndarray:
+        """The place in ``lists`` of each window's items; ``window`` and its items are in order."""
+        new = np.concatenate([[True], (window[1:] != window[:-1]) | (item[1:] != item[:-1])])
+        window, item = window[new], item[new]
+        bounds = np.append(np.flatnonzero(np.concatenate([[True], window[1:] != window[:-1]])), len(window))
+        out = item[bounds[:-1]]
+        for k in np.flatnonzero(np.diff(bounds) > 1):
+            own = item[bounds[k] : bounds[k + 1]]
+            out[k] = numbers.setdefault(own.tobytes(), len(self.lists))
+            if out[k] == len(self.lists):
+                self.lists.append(tuple(sorted({ids[i] for i in own})))
+        return out
+
+    def _equal(self, words: np.ndarray, at: np.ndarray, own: np.ndarray, n: int) -> np.ndarray:
+        """Whether the ``n`` words at each of ``at`` are those of the items at ``own``."""
+        equal = np.ones(len(at), bool)
+        for k in range(n):
+            equal &= words[at + k] == self.words[own + k]
+        return equal
 
     def find(self, words: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word position, length, item) of every window of an item found in the documents."""
+        """(word position, length, number of the list of items) of every window found in the
+        documents, at most one of each length at a position."""
         ends = np.repeat(begins[1:], np.diff(begins))
         starts = np.repeat(begins[:-1], np.diff(begins))
-        d, i = self._join(*winnow(words, ends)[::-1], self.prints[GRAM])
-        reach = SHARED - GRAM
-        around = np.arange(-reach, GRAM + reach)
-        p, q = d[:, None] + around, i[:, None] + around
-        inside = (p >= starts[d][:, None]) & (p < ends[d][:, None]) & (q >= self.starts[i][:, None]) & (q < self.ends[i][:, None])
-        same = inside & (words[np.where(inside, p, 0)] == self.words[np.where(inside, q, 0)])
-        row, shift = np.nonzero(np.lib.stride_tricks.sliding_window_view(same, SHARED, 1).all(2)) if len(d) else (d, d)
-        found = [(d[row] + shift - reach, np.full(len(row), SHARED), self.item[i[row]])]
-        for n, table in self.short.items():
-            d, i = self._join(*run_hashes(words, ends, n)[::-1], table)
-            k = np.arange(n)
-            equal = (words[d[:, None] + k] == self.words[i[:, None] + k]).all(1)
-            found.append((d[equal], np.full(equal.sum(), n), self.item[i[equal]]))
+        at, prints = winnow(words, ends)
+        at = at[find_sorted(self.prints, prints)[0]]
+        near = np.zeros(len(words), bool)  # where a window with a known fingerprint starts
+        for back in range(SHARED - GRAM + 1):
+            near[at[at - back >= starts[at]] - back] = True
+        found = [(np.zeros(0, np.int64),) * 3]
+        for n, known, first, lists in self.windows:
+            at = whole_runs(ends, n)
+            at = at[near[at]] if n == SHARED else at
+            hit, window = find_sorted(known, run_hashes(words, at, n))
+            equal = self._equal(words, at[hit], first[window], n)
+            found.append((at[hit[equal]], np.full(equal.sum(), n), lists[window[equal]]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
 
@@ -123,30 +148,35 @@ def item_blocks(items: DataFrame, max_bytes: int) -> Iterator[Benchmark]:
 
 KIND = T.StructType().add("n_words", "long").add(
     "hits", T.ArrayType(T.StructType().add("start", "long").add("stop", "long"))).add("items", T.ArrayType(T.StringType()))
-_ranges = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
-def _finder(shared):
-    def apply(texts: pa.Array) -> pa.StructArray:
-        benchmark, n_words, hits, items = shared.value, [], [], []
+def _finder(shared, max_items: int = 1 << 20):
+    """Results in pieces of about ``max_items`` names, since each of many documents may have all."""
+    def apply(texts: pa.Array) -> Iterator[pa.StructArray]:
+        benchmark = shared.value
         for _, _, data, offsets in text_blocks(texts):
             words, begins = word_hashes(data, offsets)
-            at, length, item = benchmark.find(words, begins)
-            doc = np.searchsorted(begins, at, "right") - 1
-            n_words.append(np.diff(begins))
-            rows = [[] for _ in n_words[-1]], [set() for _ in n_words[-1]]
-            for k in np.lexsort((at, doc)):
-                d, start = doc[k], int(at[k] - begins[doc[k]])
-                rows[1][d].add(benchmark.ids[item[k]])
-                if rows[0][d] and start <= rows[0][d][-1]["stop"]:
-                    rows[0][d][-1]["stop"] = max(rows[0][d][-1]["stop"], start + int(length[k]))
-                else:
-                    rows[0][d].append({"start": start, "stop": start + int(length[k])})
-            hits += rows[0]
-            items += [sorted(x) for x in rows[1]]
-        return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate([*n_words, np.zeros(0, np.int64)])), pa.array(hits, _ranges), pa.array(items, pa.list_(pa.string()))],
-            ["n_words", "hits", "items"])
+            at, length, lists = benchmark.find(words, begins)
+            order = np.argsort(at, kind="stable")
+            doc, start = np.searchsorted(begins, at[order], "right") - 1, at[order]
+            stop = np.maximum.accumulate(start + length[order])
+            first = np.flatnonzero(np.concatenate([[True], (start[1:] > stop[:-1]) | (doc[1:] != doc[:-1])])[: len(start)])
+            last = np.append(first[1:], len(start))[: len(first)] - 1
+            base = begins[doc[first]]
+            hits = pa.ListArray.from_arrays(
+                pa.array(np.searchsorted(doc[first], np.arange(len(begins))), pa.int32()),
+                pa.StructArray.from_arrays([pa.array(start[first] - base), pa.array(stop[last] - base)], ["start", "stop"]))
+            pairs = np.unique(doc * len(benchmark.lists) + lists[order])
+            bounds = np.searchsorted(pairs, np.arange(len(begins)) * len(benchmark.lists))
+            items, size, row = [], 0, 0
+            for d in range(len(begins) - 1):
+                own = [benchmark.lists[k % len(benchmark.lists)] for k in pairs[bounds[d] : bounds[d + 1]].tolist()]
+                items.append(own[0] if len(own) == 1 else sorted(set().union(*own)))
+                size += len(items[-1])
+                if size > max_items or d == len(begins) - 2:
+                    yield pa.StructArray.from_arrays([pa.array(np.diff(begins[row : d + 2])), hits[row : d + 1],
+                                                      pa.array(items, pa.list_(pa.string()))], ["n_words", "hits", "items"])
+                    items, size, row = [], 0, d + 1
     return apply
 
 

@@ -72,11 +72,11 @@ def word_bounds(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def map_texts(docs: DataFrame, keep: list[str], into: str, kind: T.StructType,
-              start: Callable[[], Callable[[pa.Array], pa.StructArray]], column: str = "text") -> DataFrame:
+              start: Callable[[], Callable[[pa.Array], pa.StructArray | Iterator[pa.StructArray]]], column: str = "text") -> DataFrame:
     """The columns ``keep`` of every document and a struct ``into`` computed from its ``column``.
 
     ``start`` runs once in each task and returns the function that turns a batch of values into
-    as many structs.  Columns travel under positions, so any name may occur in ``keep``.
+    as many structs, at once or piece by piece.  Columns travel under positions, so any name may occur in ``keep``.
     """
     columns = keep if column in keep else [*keep, column]
     source = docs.select(*[F.col(f"`{c}`").alias(f"_{k}") for k, c in enumerate(columns)])
@@ -88,6 +88,9 @@ def map_texts(docs: DataFrame, keep: list[str], into: str, kind: T.StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         apply = start()
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], apply(batch.column(text))], names)
+            found, row = apply(batch.column(text)), 0
+            for part in [found] if isinstance(found, pa.Array) else found:
+                yield pa.RecordBatch.from_arrays([*[c.slice(row, len(part)) for c in batch.columns[: len(keep)]], part], names)
+                row += len(part)
 
     return source.mapInArrow(run, schema).toDF(*keep, into)

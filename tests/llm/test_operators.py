@@ -88,6 +88,17 @@ def test_decontamination(spark, docs):
             assert (overlap["n_words"], overlap["n_hit"], overlap["items"]) == (len(words), len(hit), sorted(found))
 
 
+def test_decontamination_of_windows_that_many_items_share(spark):
+    zeros = decontamination.Benchmark(["zeros"], ["0 " * 100])
+    words = np.repeat(zeros.words[:1], 5000)
+    assert len(zeros.find(words, np.array([0, 5000]))[0]) == 5000 - 12  # once for each position
+    task = " ".join(WORDS)
+    items = spark.createDataFrame([(f"{i:03}", f"{task} item{i}") for i in range(300)], "item_id string, text string")
+    docs = spark.createDataFrame([(i, f"{task} item7 " * 3) for i in range(20)], "doc_id long, text string")
+    for row in decontamination.mark_overlaps(docs, items, ["doc_id"]).collect():
+        assert (row["overlap"]["n_hit"], row["overlap"]["items"]) == (3 * len(WORDS) + 3, [f"{i:03}" for i in range(300)])
+
+
 def test_suffix_dedup(spark, docs):
     got = by_id(suffix_dedup.remove_repeats(docs, ["doc_id", "n_words"], run_dir(spark, "runs")))
     data = [(t or "").encode() for t in made_texts()]
