@@ -27,13 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group: that with the smallest doc_id.  Of repeated rows one stays, and
-    rows without doc_id stay."""
+    rows without doc_id stay.  Different texts with the same doc_id are different documents."""
     ensure_checkpoint_dir(spark)
-    found = simhash.near_duplicates(docs.filter("doc_id is not null"))
-    chosen = found.filter("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias(rows := fresh()))
-    kept = docs.join(chosen, "doc_id").select(*docs.columns, rows)
-    repeated = kept.filter(F.col(rows) > 1).dropDuplicates(["doc_id"])
-    return kept.filter(F.col(rows) == 1).union(repeated).select(docs.columns).union(docs.filter("doc_id is null"))
+    key, rows = fresh(), fresh()
+    own = docs.filter("doc_id is not null").withColumn(
+        key, F.struct("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")))
+    found = simhash.near_duplicates(own.select(F.col(key).alias("doc_id"), "text"))
+    chosen = found.filter("doc_id = component_id").groupBy(F.col("doc_id").alias(key)).agg(F.count("*").alias(rows))
+    kept = own.join(chosen, key)
+    repeated = kept.filter(F.col(rows) > 1).dropDuplicates([key])
+    return kept.filter(F.col(rows) == 1).unionByName(repeated).select(docs.columns).union(docs.filter("doc_id is null"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

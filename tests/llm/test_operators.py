@@ -198,6 +198,13 @@ def test_near_duplicates(docs):
     assert [(got[i]["bits"] % 2**64, got[i]["component_id"]) for i in range(len(prints))] == list(zip(prints, group))
 
 
+def test_different_texts_of_one_id_are_all_kept(spark):
+    texts = [" ".join(f"{name}{k}" for k in range(60)) for name in ("north", "south")]
+    rows = [(1, texts[0]), (1, texts[1]), (1, texts[1]), (2, texts[0]), (None, texts[0])]
+    left = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
 def test_close_pairs_of_bit_planes():
     pick = np.random.default_rng(8)
     bits = np.unique(np.concatenate([b ^ (np.uint64(1) << pick.integers(0, 64, 40).astype(np.uint64)) for b in pick.integers(0, 2**63, 9, np.uint64)]))
