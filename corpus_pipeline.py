@@ -44,10 +44,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     that a passage's end cuts in two goes with it, and documents of which nothing is left go.  A
     null text becomes empty."""
     others = [c for c in docs.columns if c != "text"]
-    cut = suffix_dedup.remove_repeats(docs, others, run_dir(spark, "anchored-runs"), name := fresh())
-    spans, kept = F.col(name)["spans"], F.col(name)["kept"].cast("string")
-    text = F.when(F.size(spans) == 0, kept).otherwise(F.regexp_replace(F.make_valid_utf8(kept), "\ufffd", ""))
-    return cut.filter((F.size(spans) == 0) | (F.octet_length(kept) > 0)).withColumn("text", text).select(docs.columns)
+    cut = suffix_dedup.remove_repeats(docs, others, run_dir(spark, "anchored-runs"), name := fresh(), whole_characters=True)
+    spans, kept = F.col(name)["spans"], F.col(name)["kept"]
+    return cut.filter((F.size(spans) == 0) | (F.octet_length(kept) > 0)).withColumn("text", kept.cast("string")).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -222,12 +222,23 @@ def find_repeats(docs: DataFrame, packed: DataFrame, span: int, folder: str, *,
         (F.col("first") + F.min("at")).alias("start"), (F.col("first") + F.max("at") + span).alias("stop")).select("key", "start", "stop"))
 
 
-def _cut(pairs: pa.StructArray) -> pa.StructArray:
+def _whole_characters(data: bytes, start: int, stop: int) -> dict[str, int]:
+    """The range with all bytes of the UTF-8 characters that its ends cut in two."""
+    while 0 < start < len(data) and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while stop < len(data) and data[stop] & 0xC0 == 0x80:
+        stop += 1
+    return {"start": start, "stop": stop}
+
+
+def _cut(pairs: pa.StructArray, whole_characters: bool) -> pa.StructArray:
     """What is left of each text without its ranges, and the ranges joined where they touch."""
     kept, spans = [], []
     for data, ranges in zip(_unpack(pairs.field("text")), pairs.field("ranges")):
-        at, left, joined = 0, [], []
-        for r in sorted(ranges.as_py() or [], key=lambda r: r["start"]):
+        at, left, joined, ranges = 0, [], [], ranges.as_py() or []
+        if whole_characters:
+            ranges = [_whole_characters(data, r["start"], r["stop"]) for r in ranges]
+        for r in sorted(ranges, key=lambda r: r["start"]):
             if joined and r["start"] <= joined[-1]["stop"]:
                 joined[-1]["stop"] = max(joined[-1]["stop"], r["stop"])
             else:
@@ -241,7 +252,8 @@ def _cut(pairs: pa.StructArray) -> pa.StructArray:
         [("start", pa.int64()), ("stop", pa.int64())])))], ["kept", "spans"])
 
 
-def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "deduplicated", *, span: int = 200) -> DataFrame:
+def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "deduplicated", *, span: int = 200,
+                   whole_characters: bool = False) -> DataFrame:
     """The columns ``keep`` of every document and a struct ``into`` with ``spans``, the ranges of
     bytes covered by strings of ``span`` bytes that start twice or more in the corpus, and
 ``kept``, the other bytes of its ``text``.
@@ -249,7 +261,8 @@ def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "d
     All documents are judged on the text as given, so every copy of a passage goes.  Matches do
     not run across documents.  Null counts as empty; a text shorter than ``span`` stays whole.
     Repeated rows are copies of each other.  Documents are told apart by a 64-bit hash of id and
-    text.  ``folder`` is a new folder that all executors share.
+    text.  ``folder`` is a new folder that all executors share.  With ``whole_characters`` the
+    ranges also take in the rest of each character that they cut in two.
     """
     names = [f"_{k}" for k in range(len(keep))]
     keyed = docs.select(*[F.col(f"`{c}`").alias(n) for c, n in zip(keep, names)], "text", F.xxhash64("doc_id", "text").alias("key"))
@@ -258,4 +271,4 @@ def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "d
         F.collect_list(F.struct("start", "stop")).alias("ranges"))
     joined = packed.join(repeats, "key", "left").withColumn("pair", F.struct("packed.text", "ranges"))
     kind = T.StructType().add("kept", "binary").add("spans", T.ArrayType(T.StructType().add("start", "long").add("stop", "long")))
-    return map_texts(joined, names, into, kind, lambda: _cut, "pair").toDF(*keep, into)
+    return map_texts(joined, names, into, kind, lambda: functools.partial(_cut, whole_characters=whole_characters), "pair").toDF(*keep, into)

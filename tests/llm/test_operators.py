@@ -112,6 +112,15 @@ def test_suffix_dedup(spark, docs):
         assert sum(s["stop"] - s["start"] for s in got[i]["deduplicated"]["spans"]) == gone.sum()
 
 
+def test_text_around_a_passage_stays_as_it_is(spark):
+    # Made-up texts with a replacement character of their own.  In the first two, the last byte of
+    # the different characters before the passage is the same, and the first byte of those after it.
+    passage = " ".join(WORDS * 4)
+    rows = [(1, f"one \ufffd \u00e9{passage}\u00e8 end"), (2, f"two \u0129{passage}\u00ea stop"), (3, "three \ufffd")]
+    left = corpus_pipeline.drop_repeated_passages(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, left)) == [(1, "one \ufffd  end"), (2, "two  stop"), (3, "three \ufffd")]
+
+
 def test_suffix_dedup_counts_large_groups(spark, docs):
     keyed = docs.select(F.col("doc_id").alias("key"), F.coalesce("text", F.lit("")).alias("text"))
     packed = suffix_dedup.map_texts(keyed, ["key"], "packed", suffix_dedup.T.StructType().add("text", "binary"), lambda: suffix_dedup._pack)
