@@ -6,7 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tagloom.llm import byte_bpe, decontamination, language_id, quality_rules, simhash, suffix_dedup, token_counts, toxicity
+from tagloom.llm import (byte_bpe, decontamination, embedding_dedup, language_id, lexical_search, quality_rules, simhash, suffix_dedup,
+                         token_counts, toxicity)
 from tagloom.session import ensure_checkpoint_dir, run_dir
 from tagloom.sources.tables import read_table
 
@@ -89,3 +90,14 @@ def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("bits")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def run_embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many vectors of its label each vector nearly equals, and the group that it belongs to."""
+    ensure_checkpoint_dir(spark)
+    return embedding_dedup.near_duplicates(read_table(spark, tables_dir, "embeddings"), run_dir(spark, "vector-links"))
+
+
+def run_lexical_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where an item may come from."""
+    return lexical_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), run_dir(spark, "search"))
