@@ -25,10 +25,13 @@ def corpus_points(corpus_df: DataFrame, encoder_factory: EncoderFactory,
 
 
 def embed_corpus(corpus_df: DataFrame, collection: VectorCollection,
-                 encoder_factory: EncoderFactory) -> UpsertResult:
-    """Embed the corpus and upsert the points; logs how many points were written."""
+                 encoder_factory: EncoderFactory, version: int | None = None) -> UpsertResult | None:
+    """Embed the corpus and upsert the points; logs how many points were written.  With ``version``
+    given, nothing is done if that version of the collection is published already."""
     collection.ensure()
-    result = collection.upsert(corpus_points(corpus_df, encoder_factory, collection.dim))
+    if version is not None and collection.store.is_published(version):
+        return None
+    result = collection.upsert(corpus_points(corpus_df, encoder_factory, collection.dim), version)
     log.info("%d points written to %s", result.written, collection.store.root)
     return result
 

@@ -77,15 +77,18 @@ def current_tables(spark: SparkSession, store: VersionedStore,
 
 def load_job(spark: SparkSession, objects: DataFrame, base: tuple[DataFrame, DataFrame, DataFrame],
              root: str, as_of: dt.datetime = WEEKLY_AS_OF,
-             window: dt.timedelta = L.REFRESH_WINDOW) -> VersionedStore:
+             window: dt.timedelta = L.REFRESH_WINDOW, version: int | None = None) -> VersionedStore:
     """Run the incremental load against the tables published under ``root`` and publish the
-    result as a new version; nothing is published when no record is fresh."""
+    result as a new version; nothing is published when no record is fresh.  With ``version``
+    given, a load that has published it already is not repeated."""
     store = VersionedStore(spark, root)
+    if version is not None and store.is_published(version):
+        return store
     works, tags, work_tags = current_tables(spark, store, base)
     with Persisted() as keep:
         result = incremental_load(works, tags, work_tags, objects, as_of, window, keep)
         if result.changed:
-            store.write(result.tables())
+            store.write(result.tables(), version)
     return store
 
 
@@ -140,6 +143,12 @@ def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "work_objects")
 
 
+def load_weekly(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The given works, tags and work_tags tables after the weekly load, as published."""
+    base = relational(spark, tables_dir)
+    return current_tables(spark, load_job(spark, _objects(spark, tables_dir), base, run_dir(spark, "tables")), base)
+
+
 def run_incremental_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = load_job(spark, _objects(spark, tables_dir), relational(spark, tables_dir),
                      run_dir(spark, "tables"))

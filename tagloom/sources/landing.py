@@ -60,9 +60,11 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     not one JSON object) or 'work_id' (the body's work_id is not a JSON integer equal to the
     key's number), the first failing test in that order.
     """
-    # Read as the elements of a list: one JSON object and nothing after it gives one element.
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit("]")))
-    v = F.when(F.variant_get(listed, "$[1]", "variant").isNull(), F.variant_get(listed, "$[0]", "variant"))
+    # Read as the first element of a list.  A new marker comes second, and only if the body is one
+    # value with nothing after it.
+    marker = uuid.uuid4().hex
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{marker}"]')))
+    v = F.when(F.try_variant_get(listed, "$[1]", "string") == marker, F.variant_get(listed, "$[0]", "variant"))
     parsed = objects.select("object_key", "stored_at", "body",
                             key_work_id(F.col("object_key")).alias("key_id"), v.alias("v"))
     is_object = F.col("v").isNotNull() & F.btrim(F.col("body"), F.lit(" \t\n\r")).startswith("{")

@@ -101,6 +101,15 @@ def split_commas_sql(expr: str) -> str:
             f"lambda x: x <> '')")
 
 
+WORK_HISTORY_SQL = f"""
+WITH v AS (SELECT work_id, stored_at, kudos, hits, words FROM ({PARSED_OBJECTS_SQL}) WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY work_id, stored_at ORDER BY body DESC) = 1)
+SELECT work_id, CAST(row_number() OVER w AS INTEGER) AS version, stored_at AS valid_from, lead(stored_at) OVER w AS valid_to,
+       kudos, hits, words, CAST(kudos AS BIGINT) - lag(kudos) OVER w AS kudos_gain,
+       CAST(hits AS BIGINT) - lag(hits) OVER w AS hits_gain, CAST(words AS BIGINT) - lag(words) OVER w AS words_gain
+FROM v WINDOW w AS (PARTITION BY work_id ORDER BY stored_at)
+"""
+
 SPLIT_TAGS_SQL = f"""
 WITH d AS (SELECT DISTINCT object_key, stored_at, body FROM work_objects)
 SELECT object_key, stored_at, {split_commas_sql("tags")} AS tags

@@ -50,7 +50,7 @@ class VectorCollection:
         self.ensure()
         return self.store.read(COLLECTION, VECTORS)
 
-    def upsert(self, points: DataFrame) -> UpsertResult:
+    def upsert(self, points: DataFrame, version: int | None = None) -> UpsertResult:
         """Publish the collection with ``points`` upserted as a new version."""
         from tagloom.session import Persisted
 
@@ -60,5 +60,5 @@ class VectorCollection:
             after, rejected = upsert_points(before, points, self.dim)
             accepted = points.where(F.coalesce(F.size("vector") == self.dim, F.lit(False)))
             written = accepted.count()
-            self.store.write({COLLECTION: after})
+            self.store.write({COLLECTION: after}, version)
         return UpsertResult(self.store.read(COLLECTION, VECTORS), written, rejected)

@@ -52,6 +52,7 @@ def expected_sql() -> dict[str, str]:
         "raw_inventory": L.RAW_INVENTORY_SQL,
         "raw_scan": L.RAW_SCAN_SQL,
         "raw_compact": L.RAW_COMPACT_SQL,
+        "work_history": L.WORK_HISTORY_SQL,
         "split_tags": L.SPLIT_TAGS_SQL,
         "resolve_tag_ids": L.RESOLVE_TAG_IDS_SQL,
         "stale_works": L.STALE_WORKS_SQL,

@@ -176,3 +176,10 @@ def test_latest_fresh_objects_with_a_zero_padded_key(spark):
     got = L.latest_fresh_objects(objs, AS_OF).collect()
     assert [(r.object_key, r.stored_at.replace(tzinfo=None)) for r in got] == \
         [("works/8.json", old.replace(tzinfo=None))]
+
+
+def test_text_after_the_object_is_rejected(spark):
+    bodies = {'{"work_id":1}] junk': "json", '{"work_id":1}],[2': "json", '{"work_id":1},{"work_id":1}': "json", '{"work_id":1} ': None,
+              '\n{"work_id":1}': None, "[1]": "json", '{"work_id":1': "json", '{"work_id":1},"x"] ': "json", "": "json"}
+    got = L.parse_objects(objects(spark, [("works/1.json", AS_OF, b) for b in bodies])).collect()
+    assert {r.body: r.reason for r in got} == bodies
