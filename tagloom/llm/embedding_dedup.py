@@ -15,7 +15,7 @@ from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagloom.llm.places import number_rows
+from tagloom.operators.ordering import number_rows
 from tagloom.llm.simhash import components
 
 THRESHOLD, TILE, STRIP = 0.93, 2048, 256

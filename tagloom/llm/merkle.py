@@ -17,7 +17,7 @@ import hashlib
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from tagloom.llm.places import number_rows
+from tagloom.operators.ordering import number_rows
 
 FAN, LEVELS = 8, 4
 FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
