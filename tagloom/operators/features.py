@@ -138,6 +138,14 @@ def metadata_long(corpus_df: DataFrame) -> DataFrame:
             .where(F.col("value") != 0.0))
 
 
+def stack_blocks(counts: DataFrame, tfidf: DataFrame, meta: DataFrame) -> DataFrame:
+    """(work_id, block, feature, value) of the three blocks."""
+    return (counts.select("work_id", F.lit("tag").alias("block"), "feature",
+                          F.col("count").cast("double").alias("value"))
+            .unionByName(tfidf.select("work_id", F.lit("summary").alias("block"), "feature", "value"))
+            .unionByName(meta.select("work_id", F.lit("meta").alias("block"), "feature", "value")))
+
+
 def normalize_blocks(blocks: DataFrame) -> DataFrame:
     """Scale each (work_id, block) to unit length; zero entries are dropped first."""
     nz = blocks.where(F.col("value") != 0.0)
@@ -186,17 +194,23 @@ def fit_features(corpus_df: DataFrame, params: FeatureParams = DEFAULT_PARAMS,
     grams = keep(summary_ngrams(corpus_df))
     svocab = summary_vocabulary(corpus_df, params, grams, n)
     tfidf = summary_tfidf(corpus_df, params, svocab, grams)
-    meta = metadata_long(corpus_df)
-    blocks = (tcounts.select("work_id", F.lit("tag").alias("block"), "feature",
-                             F.col("count").cast("double").alias("value"))
-              .unionByName(tfidf.select("work_id", F.lit("summary").alias("block"), "feature", "value"))
-              .unionByName(meta.select("work_id", F.lit("meta").alias("block"), "feature", "value")))
+    blocks = stack_blocks(tcounts, tfidf, metadata_long(corpus_df))
     normalized = normalize_blocks(blocks)
     hybrid = weight_blocks(normalized, params)
     return FittedFeatures(corpus_df, n, tvocab, tcounts, grams, svocab, tfidf,
                           metadata_features(corpus_df), blocks, normalized, hybrid)
 
 
+def apply_vocabulary(corpus_df: DataFrame, vocabulary: DataFrame,
+                     params: FeatureParams = DEFAULT_PARAMS) -> DataFrame:
+    """Hybrid features of a corpus by an earlier fit's ``vocabulary`` (block, feature, idf); terms
+    outside it are ignored."""
+    of = lambda block: vocabulary.where(F.col("block") == block)
+    blocks = stack_blocks(tag_counts(corpus_df, params, of("tag")), summary_tfidf(corpus_df, params, of("summary")),
+                          metadata_long(corpus_df))
+    return weight_blocks(normalize_blocks(blocks), params)
+
+
 def model_vocabulary(fitted: FittedFeatures) -> DataFrame:
     """(block, feature, df, total, idf): tag rows with null idf, then summary rows."""
     return (fitted.tag_vocabulary.select(F.lit("tag").alias("block"), "feature", "df", "total",

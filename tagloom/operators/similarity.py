@@ -1,13 +1,12 @@
-"""Exact cosine scoring of seeds against a collection, as tiled block products.
+"""Exact cosine scoring of seeds against a collection.
 
-Seeds and items are each hashed into tiles of bounded size.  Every (seed tile, item tile)
-pair is one cogroup task that multiplies the two tiles with numpy, so each task holds at
-most two tiles in memory whatever the data size, and the work spreads over
-``seed tiles x item tiles`` tasks.  For top-n queries each task keeps only its n best items
-per seed before anything is shuffled, and a final per-seed window merges at most
-``item tiles x n`` candidates per seed.  Nothing is approximate: every seed meets every item.
+The items are hashed into parts of bounded size, one task each, and stay there: every task holds its
+part while all seeds pass by in small batches.  A few seeds are sent to the items wherever they lie
+instead, so that nothing is shuffled.  For top-n queries each part keeps only its n best items per seed
+before anything is shuffled, and a final per-seed window merges at most ``parts x n`` candidates per
+seed.  Nothing is approximate: every seed meets every item.
 
-Sparse vectors come as (id, idx, val) with feature column numbers from the model's
+Sparse vectors come as (id, idx, val, norm) with feature column numbers from the model's
 vocabulary, dense vectors as (id, vector).
 """
 
@@ -15,138 +14,182 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 # Functions of this module run inside Python workers; ship them with the tasks so that
 # executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SCORE_SCHEMA = T.StructType([T.StructField("seed_id", T.LongType()),
-                             T.StructField("work_id", T.LongType()),
-                             T.StructField("score", T.DoubleType())])
+SCORE_SCHEMA = "seed_id long, work_id long, score double"
 
-# Rows per tile: a dense tile holds tile_rows x width doubles; a sparse tile is expanded to
-# dense over its shared feature columns in chunks of COLUMN_CHUNK columns.
-DENSE_TILE_ROWS = 2048
-SPARSE_TILE_ROWS = 1024
-COLUMN_CHUNK = 4096
+ITEM_ROWS = 4096        # items of a part, held by its task
+SENT_SEEDS = 1024       # seeds that may be sent to the items; beyond that they are shuffled to the parts
+SEED_STEP = 128         # seeds multiplied at once
+EXPANDED = 1 << 21      # products of rare features summed at once
 RANK_DECIMALS = 9
 
+Scorer = Callable[[pa.RecordBatch], pa.RecordBatch]
+
+
+def _row_numbers(lists: pa.ListArray) -> np.ndarray:
+    return np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
+
+
+class DenseItems:
+    """Items with dense vectors."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        self.matrix = self._matrix(rows)
+        self.norms = np.sqrt((self.matrix * self.matrix).sum(axis=1))
+
+    @staticmethod
+    def _matrix(rows: pa.RecordBatch) -> np.ndarray:
+        return rows["vector"].flatten().to_numpy().astype(np.float64).reshape(rows.num_rows, -1)
+
+    def products(self, seeds: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Dot products of every seed with every item, and the seeds' norms."""
+        own = self._matrix(seeds)
+        return own @ self.matrix.T, np.sqrt((own * own).sum(axis=1))
+
+
+class SparseItems:
+    """Items with sparse vectors.  Features of more than an eighth of the items form a dense matrix;
+    the others have posting lists, so rare features cost as much as they have items."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        columns, self.n = rows["idx"].flatten().to_numpy(), rows.num_rows
+        order = np.argsort(columns, kind="stable")
+        self.row, self.value = _row_numbers(rows["idx"])[order], rows["val"].flatten().to_numpy()[order]
+        self.columns, start, self.size = np.unique(columns[order], return_index=True, return_counts=True)
+        common = self.size > self.n // 8
+        self.place = np.where(common, np.cumsum(common) - 1, -1)
+        self.start = start
+        self.common = np.zeros((int(common.sum()), self.n))
+        held = np.repeat(self.place, self.size)
+        self.common[held[held >= 0], self.row[held >= 0]] = self.value[held >= 0]
+        self.norms = rows["norm"].to_numpy()
+
+    def products(self, seeds: pa.RecordBatch, first: int = 0, last: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Dot products of every seed with every item over the columns from ``first`` to before
+        ``last``, and the seeds' norms."""
+        columns, value, row = seeds["idx"].flatten().to_numpy(), seeds["val"].flatten().to_numpy(), _row_numbers(seeds["idx"])
+        at = np.minimum(np.searchsorted(self.columns, columns), max(len(self.columns) - 1, 0))
+        known = self.columns[at] == columns if len(self.columns) else np.zeros(len(columns), bool)
+        known &= (columns >= first) & (columns < (last or np.inf))
+        at, value, row = at[known], value[known], row[known]
+        dense = self.place[at] >= 0
+        own = np.zeros((seeds.num_rows, len(self.common)))
+        own[row[dense], self.place[at[dense]]] = value[dense]
+        out = (own @ self.common).reshape(-1)
+        at, value, row = at[~dense], value[~dense], row[~dense]
+        ends = np.cumsum(self.size[at])
+        lo = 0
+        while lo < len(at):
+            before = ends[lo - 1] if lo else 0
+            hi = max(lo + 1, int(np.searchsorted(ends, before + EXPANDED, "right")))
+            size = self.size[at[lo:hi]]
+            entry = np.repeat(np.arange(lo, hi), size)
+            posting = np.arange(len(entry)) - np.repeat(ends[lo:hi] - size - before, size) + self.start[at[entry]]
+            out += np.bincount(row[entry] * self.n + self.row[posting], value[entry] * self.value[posting], len(out))
+            lo = hi
+        return out.reshape(seeds.num_rows, self.n), seeds["norm"].to_numpy()
+
+
+def cosines(dots: np.ndarray, seed_norms: np.ndarray, item_norms: np.ndarray) -> np.ndarray:
+    """0 where either side has zero length."""
+    denom = np.outer(seed_norms, item_norms)
+    return np.divide(dots, denom, out=np.zeros_like(dots), where=denom > 0)
+
+
+def best_items(scores: np.ndarray, ids: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, column) of each row's ``wanted`` best scores above minus infinity: rounded score
+    descending, then id ascending."""
+    key = np.round(scores, RANK_DECIMALS)
+    n = min(int(wanted.max(initial=0)), len(ids))
+    if n < 1:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    least = np.partition(key, len(ids) - n, axis=1)[:, len(ids) - n]
+    row, column = np.nonzero((key >= least[:, None]) & (key > -np.inf))
+    order = np.lexsort((ids[column], -key[row, column], row))
+    row, column = row[order], column[order]
+    keep = np.arange(len(row)) - np.searchsorted(row, row) < wanted[row]
+    return row[keep], column[keep]
+
+
+def _cosine_scorer(kind: str, ranked: bool, exclude_self: bool) -> Callable[[pa.RecordBatch], Scorer]:
+    def start(items: pa.RecordBatch) -> Scorer:
+        block, ids = (SparseItems if kind == "sparse" else DenseItems)(items), items["id"].to_numpy()
+
+        def score(seeds: pa.RecordBatch) -> pa.RecordBatch:
+            own = seeds["id"].to_numpy()
+            scores = cosines(*block.products(seeds), block.norms)
+            if exclude_self:
+                scores[own[:, None] == ids] = -np.inf
+            row, column = best_items(scores, ids, seeds["n"].to_numpy()) if ranked else np.nonzero(scores > -np.inf)
+            return pa.RecordBatch.from_arrays([pa.array(own[row]), pa.array(ids[column]), pa.array(scores[row, column])],
+                                              ["seed_id", "work_id", "score"])
+        return score
+    return start
+
+
+def _steps(rows: pa.RecordBatch | pa.Table, step: int) -> Iterator[pa.RecordBatch]:
+    for batch in rows.combine_chunks().to_batches() if isinstance(rows, pa.Table) else [rows]:
+        yield from (batch.slice(k, step) for k in range(0, batch.num_rows, step))
+
+
+def scan_items(seeds: DataFrame, items: DataFrame, start: Callable[[pa.RecordBatch], Scorer], schema: str,
+               item_rows: int = ITEM_ROWS, sent_seeds: int = SENT_SEEDS) -> DataFrame:
+    """What ``start(items)(seeds)`` returns for every part of the items and every batch of seeds.
+
+    ``start`` runs once for each part.  Both tables may have columns that the other lacks.
+    """
+    if seeds.count() <= sent_seeds:
+        sent = seeds.toArrow()
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part in (p for batch in batches for p in _steps(batch, item_rows)):
+                score = start(part)
+                yield from map(score, _steps(sent, SEED_STEP))
+
+        return items.mapInArrow(read, schema)
+
+    n_items = items.count()
+    parts = max(1, math.ceil(n_items / item_rows), min(items.sparkSession.sparkContext.defaultParallelism, n_items))
+    own = items.withColumn("_part", F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")).withColumn("_seed", F.lit(False))
+    sent_to = F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    all_rows = own.unionByName(seeds.withColumn("_part", sent_to).withColumn("_seed", F.lit(True)), allowMissingColumns=True)
+
+    def pass_by(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, score = [], None
+        for batch in batches:
+            n_own = batch.num_rows - batch["_seed"].true_count
+            if n_own:
+                held.append(batch.slice(0, n_own))
+            if n_own < batch.num_rows and held:
+                score = score or start(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                yield from map(score, _steps(batch.slice(n_own), SEED_STEP))
 
-def _sparse_matrix(frame: pd.DataFrame, cols: np.ndarray, lo: int, hi: int) -> np.ndarray:
-    """Rows of ``frame`` as a dense block over the shared columns cols[lo:hi]."""
-    out = np.zeros((len(frame), hi - lo))
-    lengths = frame["idx"].map(len).to_numpy()
-    if lengths.sum() == 0:
-        return out
-    idx = np.concatenate(frame["idx"].to_numpy()).astype(np.int64)
-    val = np.concatenate(frame["val"].to_numpy()).astype(np.float64)
-    rows = np.repeat(np.arange(len(frame)), lengths)
-    pos = np.searchsorted(cols, idx)
-    pos_c = np.minimum(pos, len(cols) - 1)
-    keep = (cols[pos_c] == idx) & (pos >= lo) & (pos < hi)
-    out[rows[keep], pos[keep] - lo] = val[keep]
-    return out
-
-
-def _sparse_dots(q: pd.DataFrame, it: pd.DataFrame) -> np.ndarray:
-    """Dot products of every seed row with every item row over their shared columns."""
-    def columns(frame):
-        arrays = [np.asarray(a, dtype=np.int64) for a in frame["idx"].to_numpy() if len(a)]
-        return np.unique(np.concatenate(arrays)) if arrays else np.zeros(0, dtype=np.int64)
-    shared = np.intersect1d(columns(q), columns(it))
-    dots = np.zeros((len(q), len(it)))
-    for lo in range(0, len(shared), COLUMN_CHUNK):
-        hi = min(lo + COLUMN_CHUNK, len(shared))
-        dots += _sparse_matrix(q, shared, lo, hi) @ _sparse_matrix(it, shared, lo, hi).T
-    return dots
-
-
-def _dense_parts(frame: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    mat = np.stack(frame["vector"].to_numpy()).astype(np.float64)
-    return mat, np.sqrt((mat * mat).sum(axis=1))
-
-
-def _tile_scores(kind: str, ranked: bool, exclude_self: bool):
-    def score(q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        if len(q) == 0 or len(it) == 0:
-            return pd.DataFrame({"seed_id": pd.Series(dtype="int64"),
-                                 "work_id": pd.Series(dtype="int64"),
-                                 "score": pd.Series(dtype="float64")})
-        if kind == "dense":
-            qm, qn = _dense_parts(q)
-            im, inn = _dense_parts(it)
-            dots = qm @ im.T
-        else:
-            dots = _sparse_dots(q, it)
-            qn = q["norm"].to_numpy(dtype=np.float64)
-            inn = it["norm"].to_numpy(dtype=np.float64)
-        denom = np.outer(qn, inn)
-        with np.errstate(divide="ignore", invalid="ignore"):
-            scores = np.where(denom > 0, dots / np.where(denom > 0, denom, 1.0), 0.0)
-        qid = q["id"].to_numpy(dtype=np.int64)
-        iid = it["id"].to_numpy(dtype=np.int64)
-        valid = np.ones(scores.shape, dtype=bool)
-        if exclude_self:
-            valid = qid[:, None] != iid[None, :]
-        if not ranked:
-            r, c = np.nonzero(valid)
-            return pd.DataFrame({"seed_id": qid[r], "work_id": iid[c], "score": scores[r, c]})
-        # Best items first: rounded score descending, then item id ascending; invalid last.
-        key = np.where(valid, -np.round(scores, RANK_DECIMALS), np.inf)
-        order = np.lexsort((np.broadcast_to(iid, scores.shape), key), axis=1)
-        wanted = q["n"].to_numpy(dtype=np.int64)
-        order = order[:, :min(wanted.max(), len(iid))]
-        r, place = np.divmod(np.arange(order.size), order.shape[1])
-        c = order.reshape(-1)
-        keep = valid[r, c] & (place < wanted[r])
-        return pd.DataFrame({"seed_id": qid[r[keep]], "work_id": iid[c[keep]],
-                             "score": scores[r[keep], c[keep]]})
-
-    def run(key, q: pd.DataFrame, it: pd.DataFrame) -> pd.DataFrame:
-        q = q.rename(columns=lambda c: c[2:] if c.startswith("q_") else c)
-        return score(q, it)
-
-    return run
-
-
-def _tile_counts(spark, n_seeds: int, n_items: int, tile_rows: int) -> tuple[int, int]:
-    seed_tiles = max(1, math.ceil(n_seeds / tile_rows))
-    item_tiles = max(1, math.ceil(n_items / tile_rows))
-    parallelism = spark.sparkContext.defaultParallelism
-    item_tiles = max(item_tiles, min(math.ceil(parallelism / seed_tiles), max(1, n_items)))
-    return seed_tiles, item_tiles
+    return all_rows.repartitionById(parts, "_part").sortWithinPartitions("_seed").mapInArrow(pass_by, schema)
 
 
 def score_pairs(seeds: DataFrame, items: DataFrame, kind: str, top_k: int | str | None = None,
-                exclude_self: bool = True, tile_rows: int | None = None) -> DataFrame:
+                exclude_self: bool = True, tile_rows: int = ITEM_ROWS, sent_seeds: int = SENT_SEEDS) -> DataFrame:
     """(seed_id, work_id, score) for every seed against every item, or each seed's top_k of every
-    item tile.  ``top_k`` may name a column of ``seeds`` that holds each seed's own number.
+    part of the items.  ``top_k`` may name a column of ``seeds`` that holds each seed's own number.
 
     ``kind`` is 'sparse' (columns id, idx, val, norm) or 'dense' (columns id, vector).
     Score is the cosine similarity in double precision, 0 when either side has zero length.
     """
-    spark = seeds.sparkSession
     cols = ["id", "idx", "val", "norm"] if kind == "sparse" else ["id", "vector"]
     wanted = F.col(top_k) if isinstance(top_k, str) else F.lit(top_k)
-    seeds = seeds.select(*cols, wanted.cast("long").alias("n"))
-    items = items.select(*cols)
-    rows = tile_rows or (SPARSE_TILE_ROWS if kind == "sparse" else DENSE_TILE_ROWS)
-    seed_tiles, item_tiles = _tile_counts(spark, seeds.count(), items.count(), rows)
-    tile = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
-    fan = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    # The seed side gets its own column names: seeds are often drawn from the items.
-    s = (seeds.withColumn("st", tile(seed_tiles)).withColumn("it", fan(item_tiles))
-         .select("st", "it", *[F.col(c).alias(f"q_{c}") for c in [*cols, "n"]]))
-    i = items.withColumn("it", tile(item_tiles)).withColumn("st", fan(seed_tiles))
-    return (s.groupBy("st", "it").cogroup(i.groupBy("st", "it"))
-            .applyInPandas(_tile_scores(kind, top_k is not None, exclude_self), SCORE_SCHEMA))
+    return scan_items(seeds.select(*cols, wanted.cast("long").alias("n")), items.select(*cols),
+                      _cosine_scorer(kind, top_k is not None, exclude_self), SCORE_SCHEMA, tile_rows, sent_seeds)
 
 
 def rank_all(scores: DataFrame, group: str = "seed_id") -> DataFrame:
@@ -162,11 +205,11 @@ def rank_top(scores: DataFrame, n: int, group: str = "seed_id") -> DataFrame:
 
 
 def top_neighbours(seeds: DataFrame, items: DataFrame, kind: str, n: int,
-                   tile_rows: int | None = None) -> DataFrame:
+                   tile_rows: int = ITEM_ROWS, sent_seeds: int = SENT_SEEDS) -> DataFrame:
     """(seed_id, rank, work_id, score): each seed's n most similar other items."""
     if n < 1:
         return seeds.sparkSession.createDataFrame([], "seed_id long, rank int, work_id long, score double")
-    cands = score_pairs(seeds, items, kind, top_k=n, tile_rows=tile_rows)
+    cands = score_pairs(seeds, items, kind, top_k=n, tile_rows=tile_rows, sent_seeds=sent_seeds)
     return rank_top(cands, n).select("seed_id", "rank", "work_id", "score")
 
 
@@ -199,24 +242,31 @@ def attach_display(ranked: DataFrame, display: DataFrame, seed_col: str = "seed_
 
 
 def score_within_groups(seeds: DataFrame, items: DataFrame, kind: str, top_k: int,
-                        tile_rows: int | None = None) -> DataFrame:
+                        tile_rows: int = ITEM_ROWS) -> DataFrame:
     """(seed_id, work_id, score): each seed's top_k items among those sharing a group.
 
     Both sides carry a ``grp`` column; a seed may appear in several groups, an item in one.
     A large group is cut into tiles on both sides, so no task holds more than two tiles.
     """
-    rows = tile_rows or (SPARSE_TILE_ROWS if kind == "sparse" else DENSE_TILE_ROWS)
     cols = ["id", "idx", "val", "norm"] if kind == "sparse" else ["id", "vector"]
     counts = (seeds.groupBy("grp").agg(F.count("*").alias("ns"))
               .join(items.groupBy("grp").agg(F.count("*").alias("ni")), "grp"))
-    splits = counts.select("grp", F.greatest(F.ceil(F.col("ns") / rows), F.lit(1)).cast("int").alias("sn"),
-                           F.greatest(F.ceil(F.col("ni") / rows), F.lit(1)).cast("int").alias("inn"))
+    splits = counts.select("grp", F.greatest(F.ceil(F.col("ns") / tile_rows), F.lit(1)).cast("int").alias("sn"),
+                           F.greatest(F.ceil(F.col("ni") / tile_rows), F.lit(1)).cast("int").alias("inn"))
     splits = F.broadcast(splits)
     tile = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
     fan = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    # The seed side gets its own column names: seeds are often drawn from the items.
     s = (seeds.join(splits, "grp").withColumn("st", tile(F.col("sn"))).withColumn("it", fan(F.col("inn")))
-         .select("grp", "st", "it", *[F.col(c).alias(f"q_{c}") for c in cols], F.lit(top_k).alias("q_n")))
+         .select("grp", "st", "it", *[F.col(c).alias(f"q_{c}") for c in cols], F.lit(top_k).cast("long").alias("q_n")))
     i = (items.join(splits, "grp").withColumn("it", tile(F.col("inn"))).withColumn("st", fan(F.col("sn")))
          .select("grp", "st", "it", *cols))
-    return (s.groupBy("grp", "st", "it").cogroup(i.groupBy("grp", "st", "it"))
-            .applyInPandas(_tile_scores(kind, True, True), SCORE_SCHEMA))
+    start = _cosine_scorer(kind, True, True)
+
+    def compare(seeds: pa.Table, items: pa.Table) -> pa.Table:
+        seeds = seeds.rename_columns([c.removeprefix("q_") for c in seeds.column_names])
+        score = [start(part) for part in _steps(items, tile_rows * 8)]
+        found = [s(part) for s in score for part in _steps(seeds, SEED_STEP)]
+        return pa.Table.from_batches(found, pa.schema({"seed_id": pa.int64(), "work_id": pa.int64(), "score": pa.float64()}))
+
+    return s.groupBy("grp", "st", "it").cogroup(i.groupBy("grp", "st", "it")).applyInArrow(compare, SCORE_SCHEMA)

@@ -52,24 +52,24 @@ def sparse(spark):
     return ids, mat, spark.createDataFrame(rows, "id long, idx array<int>, val array<double>, norm double")
 
 
-@pytest.mark.parametrize("tile_rows", [7, 1000])
-def test_dense_all_pairs(spark, dense, tile_rows):
+@pytest.mark.parametrize("tile_rows,sent_seeds", [(7, 0), (1000, 0), (7, 1000)])
+def test_dense_all_pairs(spark, dense, tile_rows, sent_seeds):
     ids, mat, df = dense
     seeds = ids[::4]
     seed_df = df.where(df.id.isin(seeds))
     got = {(r.seed_id, r.work_id): r.score
-           for r in S.score_pairs(seed_df, df, "dense", tile_rows=tile_rows).collect()}
+           for r in S.score_pairs(seed_df, df, "dense", tile_rows=tile_rows, sent_seeds=sent_seeds).collect()}
     want = _brute(ids, mat, seeds)
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == pytest.approx(v, abs=1e-12)
 
 
-@pytest.mark.parametrize("tile_rows,n", [(5, 4), (8, 10), (1000, 70)])
-def test_sparse_top_n(spark, sparse, tile_rows, n):
+@pytest.mark.parametrize("tile_rows,n,sent_seeds", [(5, 4, 0), (8, 10, 0), (1000, 70, 0), (8, 10, 1000)])
+def test_sparse_top_n(spark, sparse, tile_rows, n, sent_seeds):
     ids, mat, df = sparse
     got = {}
-    for r in S.top_neighbours(df, df, "sparse", n, tile_rows=tile_rows).orderBy("seed_id", "rank").collect():
+    for r in S.top_neighbours(df, df, "sparse", n, tile_rows=tile_rows, sent_seeds=sent_seeds).orderBy("seed_id", "rank").collect():
         got.setdefault(r.seed_id, []).append((r.work_id, r.score))
     want = _top(_brute(ids, mat, ids), n)
     assert got.keys() == want.keys()
@@ -85,7 +85,7 @@ def test_each_seed_keeps_its_own_number(spark, dense):
     one_tile = S.score_pairs(seeds, df.where("id < 1003"), "dense", top_k="wanted").count()
     assert one_tile == len(ids) - 1
     got = {}
-    for r in S.rank_all(S.score_pairs(seeds, df, "dense", top_k="wanted", tile_rows=20)).orderBy("seed_id", "rank").collect():
+    for r in S.rank_all(S.score_pairs(seeds, df, "dense", top_k="wanted", tile_rows=20, sent_seeds=0)).orderBy("seed_id", "rank").collect():
         got.setdefault(r.seed_id, []).append(r.work_id)
     tiles = max(3, spark.sparkContext.defaultParallelism)
     everything = _brute(ids, mat, ids)
@@ -97,10 +97,24 @@ def test_each_seed_keeps_its_own_number(spark, dense):
 def test_repartitioning_changes_nothing(spark, sparse):
     _, _, df = sparse
     a = sorted(S.top_neighbours(df, df, "sparse", 5, tile_rows=6).collect())
-    b = sorted(S.top_neighbours(df.repartition(13), df.repartition(3), "sparse", 5, tile_rows=9).collect())
+    b = sorted(S.top_neighbours(df.repartition(13), df.repartition(3), "sparse", 5, tile_rows=9, sent_seeds=0).collect())
     assert a == b
 
 
+def test_rare_features_are_summed_in_pieces(monkeypatch, sparse):
+    import pyarrow as pa
+
+    ids, mat, _ = sparse
+    monkeypatch.setattr(S, "EXPANDED", 5)
+    columns = [np.flatnonzero(row) for row in mat]
+    rows = pa.RecordBatch.from_pydict({"id": ids, "idx": [c.astype(np.int32) for c in columns], "norm": np.linalg.norm(mat, axis=1),
+                                       "val": [row[c] for row, c in zip(mat, columns)]})
+    block = S.SparseItems(rows)
+    assert 0 < len(block.common) < 30
+    assert block.products(rows)[0] == pytest.approx(mat @ mat.T)
+    assert block.products(rows, 4, 9)[0] == pytest.approx(mat[:, 4:9] @ mat[:, 4:9].T)
+
+
 def test_single_seed_call(spark, sf001):
     from tagloom.plans import recommend as R
     from tagloom.sources.tables import read_table
