@@ -85,21 +85,27 @@ def popularity_page(candidates: DataFrame, label: str, page: int = 1, page_size:
             .select("rank", "id", "title", "kudos", "language"))
 
 
-def ingest_budget(ranked: DataFrame, fresh_ids: DataFrame, page_size: int = 20, cap: int = 5000,
+def ingest_budget(listings: DataFrame, fresh_ids: DataFrame, page_size: int = 20, cap: int = 5000,
                   language: str = ENGLISH) -> DataFrame:
-    """(rank, id, page) of the ranked listings the weekly ingest stores.
+    """(rank, id, page) of the listings the weekly ingest stores; ``listings`` has one row per id.
 
     Eligible listings are in ``language`` and not fresh.  Whole pages are read until ``cap``
     eligible listings are taken, so the last page may overshoot; fresh and other-language
-    listings use page slots but not budget.
+    listings use page slots but not budget.  The last eligible listing is found by a top-k and
+    only the pages up to it are ranked; all listings are ranked only if the budget covers them.
     """
-    eligible = (ranked.where(F.col("language") == F.lit(language))
-                .join(fresh_ids.select(F.col("work_id").alias("id")), "id", "left_anti"))
-    ranks = eligible.select("rank")
-    if ranks.orderBy("rank").limit(cap + 1).count() > cap:
-        r = ranks.orderBy("rank").limit(cap).agg(F.max("rank")).first()[0]
-        eligible = eligible.where(F.col("rank") <= page_size * math.ceil(r / page_size))
-    return eligible.select("rank", "id", F.ceil(F.col("rank") / page_size).cast("int").alias("page"))
+    keys = listings.select("id", "kudos", "language")
+    order = lambda known, less, id_: F.struct(known.alias("known"), less.cast("long").alias("less"), id_.cast("long").alias("id"))
+    place = order(F.col("kudos").isNotNull(), -F.coalesce(F.col("kudos").cast("long"), F.lit(0)), F.col("id"))
+    eligible = lambda rows: rows.where(F.col("language") == F.lit(language)).join(
+        fresh_ids.select(F.col("work_id").alias("id")), "id", "left_anti")
+    taken, last = eligible(keys).select(place.alias("p")).orderBy("p").limit(cap).agg(F.count("*"), F.max("p")).first()
+    if taken < cap:
+        ranked = global_rank(keys)
+    else:
+        rank = keys.where(place <= order(*map(F.lit, last))).count()
+        ranked = top_ranked(keys, page_size * math.ceil(rank / page_size))
+    return eligible(ranked).select("rank", "id", F.ceil(F.col("rank") / page_size).cast("int").alias("page"))
 
 
 def budget_pages(selected: DataFrame, search_hits: int, page_size: int = 20,

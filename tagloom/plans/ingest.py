@@ -21,23 +21,22 @@ PAGE_SIZE = 20
 BUDGET = 5000
 
 
-def ranked_listings(candidates: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
-    """Every listing carrying ``label``, one per id, with its popularity rank."""
-    return SE.global_rank(SE.best_listings(SE.search_candidates(candidates, label)))
-
-
 def select_batch(candidates: DataFrame, objects: DataFrame, as_of: dt.datetime = WEEKLY_AS_OF,
                  label: str = DEFAULT_LABEL, page_size: int = PAGE_SIZE, cap: int = BUDGET,
                  window: dt.timedelta = L.REFRESH_WINDOW) -> tuple[DataFrame, DataFrame]:
-    """(ranked listings, selected (rank, id, page)) for one weekly run."""
-    ranked = ranked_listings(candidates, label)
-    fresh = L.fresh_records(objects, as_of, window)
-    return ranked, SE.ingest_budget(ranked, fresh, page_size, cap)
+    """(the selected listings with their rank, selected (rank, id, page)) for one weekly run.
+
+    Listings are chosen by a few columns; the others are read for the chosen ones only.
+    """
+    found = SE.search_candidates(candidates, label)
+    keys = SE.best_listings(found.select("id", "title", "language", "kudos"))
+    selected = SE.ingest_budget(keys, L.fresh_records(objects, as_of, window), page_size, cap)
+    listings = SE.best_listings(found.join(selected.select("id"), "id", "left_semi"))
+    return listings.join(selected.select("id", "rank"), "id"), selected
 
 
-def landing_rows(ranked: DataFrame, selected: DataFrame, stored_at: dt.datetime) -> DataFrame:
+def landing_rows(rows: DataFrame, stored_at: dt.datetime) -> DataFrame:
     """(object_key, stored_at, body, work_id, rank) for the selected listings."""
-    rows = ranked.join(selected.select("id"), "id", "left_semi")
     flat = rows.select("rank", *flatten_columns(rows))
     return flat.select(L.canonical_key(F.col("work_id")).alias("object_key"),
                        F.lit(stored_at).cast("timestamp").alias("stored_at"),
@@ -51,12 +50,12 @@ def ingest_batch(spark: SparkSession, candidates: DataFrame, landing: L.LandingA
 
     The batch is named after ``as_of``, so a restart of the same run lands nothing twice.
     """
-    ranked, selected = select_batch(candidates, landing.read(), as_of, label, page_size, cap)
-    rows = landing_rows(ranked, selected, as_of)
     name = "ingest-" + as_of.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%SZ")
+    listings, selected = select_batch(candidates, landing.read(without=name), as_of, label, page_size, cap)
+    rows = landing_rows(listings, as_of)
     stored = landing.append(rows.select("object_key", "stored_at", "body"), name)
     return (stored.select("object_key", L.key_work_id(F.col("object_key")).alias("work_id"))
-            .join(ranked.select(F.col("id").alias("work_id"), "rank"), "work_id")
+            .join(selected.select(F.col("id").alias("work_id"), "rank"), "work_id")
             .select("work_id", "rank", "object_key"))
 
 
@@ -111,8 +110,7 @@ def run_raw_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Append the week's selected records to a landing area and return the appended rows."""
     cands, _ = _inputs(spark, tables_dir)
     landing = _landing(spark, tables_dir)
-    ranked, selected = select_batch(cands, landing.read())
-    rows = landing_rows(ranked, selected, WEEKLY_AS_OF)
+    rows = landing_rows(select_batch(cands, landing.read())[0], WEEKLY_AS_OF)
     return landing.append(rows.select("object_key", "stored_at", "body"), "raw-write")
 
 

@@ -207,8 +207,9 @@ class LandingArea:
             return None
         return fs.read_text(self.spark, self._marker(name)).strip()
 
-    def read(self) -> DataFrame:
-        paths = self.base_paths + [self.batch_path(b) for b in self.batches()]
+    def read(self, without: str | None = None) -> DataFrame:
+        """All landed rows, or those landed before and beside the batch ``without``."""
+        paths = self.base_paths + [self.batch_path(b) for b in self.batches() if b != without]
         if not paths:
             return self.spark.createDataFrame([], WORK_OBJECTS)
         return self.spark.read.schema(WORK_OBJECTS).parquet(*paths).select(*WORK_OBJECTS.names)

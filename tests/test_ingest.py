@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tagloom.functions.records import flatten_columns
+from tagloom.operators import selection as SE
 from tagloom.plans import ingest as IN
 from tagloom.sources import landing as L
 from tagloom.sources.tables import read_table
@@ -20,7 +21,7 @@ def test_landed_bodies_read_back_unchanged(spark, sf001, scratch):
         .where(F.col("stored_at") == F.lit(IN.WEEKLY_AS_OF).cast("timestamp"))
     parsed = L.parse_objects(batch)
     assert parsed.where(F.col("reason").isNotNull()).count() == 0
-    ranked = IN.ranked_listings(cands)
+    ranked = SE.best_listings(SE.search_candidates(cands, IN.DEFAULT_LABEL))
     flat = ranked.join(stored.select(F.col("work_id").alias("id")), "id", "left_semi")
     want = sorted(flat.select(*flatten_columns(flat)).collect())
     got = sorted(parsed.select(*L.record_columns()).collect())

@@ -56,3 +56,13 @@ def test_global_rank_matches_single_sort(spark):
     listings = SE.best_listings(SE.search_candidates(spark.createDataFrame(rows, CANDIDATES), LABEL))
     want = [(r.rank, r.id) for r in SE.top_ranked(listings, 1000).collect()]
     assert sorted(got) == sorted(want)
+
+
+def test_budget_cut_equals_ranking_everything(spark):
+    rows = [listing(i, (i * 37) % 11 if i % 5 else None, "English" if i % 3 else "Deutsch") for i in range(1, 200)]
+    everything = {r.id: r.rank for r in ranked(spark, rows).collect() if r.language == "English" and r.id not in (2, 7, 100)}
+    for cap in (1, 25, 40, 128, 500):
+        got = SE.ingest_budget(ranked(spark, rows), fresh(spark, [2, 7, 100]), page_size=7, cap=cap).collect()
+        last = sorted(everything.values())[min(cap, len(everything)) - 1]
+        end = -(-last // 7) * 7 if cap <= len(everything) else 1000
+        assert {(r.id, r.rank, r.page) for r in got} == {(i, r, -(-r // 7)) for i, r in everything.items() if r <= end}
