@@ -108,7 +108,8 @@ def full_reload(objects: DataFrame, insert_at: dt.datetime = WEEKLY_AS_OF,
               .select(F.col("m.object_key").alias("object_key"), F.col("m.stored_at").alias("stored_at"),
                       F.col("m.body").alias("body")))
     records = L.parse_objects(latest).select(*L.record_columns())
-    works = MT.assign_ids(records, "work_id", 0).select(
+    ids = MT.assign_ids(valid.select("work_id").distinct(), "work_id", 0)
+    works = records.join(ids, "work_id").select(
         "id", "work_id", *WORK_VALUE_COLUMNS,
         F.lit(insert_at.astimezone(dt.timezone.utc).replace(tzinfo=None)).cast("timestamp_ntz").alias("insert_at"))
     all_names = valid.select(F.explode(X.split_commas(F.col("tags"))).alias("name")).distinct()
