@@ -117,7 +117,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, categories: list[str], *,
     For each category, up to ``max_rows`` of the documents whose label is known are chosen by a hash
     of their ids; a category without any gets probability 0.  Of repeated labels the largest counts.
     """
-    names = [f"_{k}" for k in range(len(categories))]
+    docs, names = docs.select("doc_id", "text"), [f"_{k}" for k in range(len(categories))]
     known = labels.select(F.col("doc_id").alias("_id"), *[F.col(c).cast("double").alias(n) for c, n in zip(categories, names)])
     known = known.join(docs.select(F.col("doc_id").alias("_id")), "_id", "left_semi").groupBy("_id").agg(
         *[F.max(n).alias(n) for n in names])

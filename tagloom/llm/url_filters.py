@@ -23,10 +23,12 @@ def validity(entries: DataFrame) -> DataFrame:
     """(entry, spans) from dated changes (list, entry, action, at): when each list held the entry.
 
     ``add`` opens a span and ``remove`` ends it; a repeated action changes nothing.  At one moment
-    a removal comes first.  Changes with a null in any column are left out.
+    a removal comes first.  The case of an entry's host does not count.  Changes with a null in any column are left out.
     """
+    host = F.substring_index("entry", "/", 1)
+    entry = F.rtrim(F.concat(F.lower(host), F.substr("entry", F.length(host) + 1)), F.lit("/"))
     order = Window.partitionBy("list", "entry").orderBy("at", F.desc("action"))
-    changes = entries.select("list", F.lower(F.rtrim("entry", F.lit("/"))).alias("entry"), "action", "at").dropna().distinct()
+    changes = entries.select("list", entry.alias("entry"), "action", "at").dropna().distinct()
     spans = changes.withColumn("until", F.lead("at").over(order)).filter("action = 'add' and (until is null or until > at)")
     return spans.groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("list", F.col("at").alias("since"), "until"))).alias("spans"))
 
@@ -41,8 +43,9 @@ def filter_urls(captures: DataFrame, entries: DataFrame) -> DataFrame:
     seen = captures.select(F.col("url").alias("_url"), F.col("fetched_at").alias("_at")).dropna().distinct()
     active = lambda s: (s["since"] <= F.col("_at")) & (s["until"].isNull() | (F.col("_at") < s["until"]))
     hits = seen.select("*", F.explode(url_keys(F.col("_url"))).alias("_entry")).join(
-        validity(entries), F.lower("_entry") == F.col("entry")).select(
+        validity(entries), F.col("_entry") == F.col("entry")).select(
         "_url", "_at", F.explode(F.filter("spans", active)).alias("span"))
     lists = hits.groupBy("_url", "_at").agg(F.sort_array(F.collect_set("span.list")).alias("_lists"))
-    out = captures.drop("matched_lists").join(lists, (F.col("url") == F.col("_url")) & (F.col("fetched_at") == F.col("_at")), "left")
-    return out.withColumn("matched_lists", F.coalesce("_lists", F.array().cast("array<string>"))).drop("_url", "_at", "_lists")
+    given = captures.drop("matched_lists").select(F.struct("*").alias("_row"))  # so that no name of theirs clashes
+    out = given.join(lists, (F.col("_row.url") == F.col("_url")) & (F.col("_row.fetched_at") == F.col("_at")), "left")
+    return out.select("_row.*", F.coalesce("_lists", F.array().cast("array<string>")).alias("matched_lists"))

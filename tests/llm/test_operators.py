@@ -169,7 +169,7 @@ def test_toxicity_chain(spark):
     pick = random.Random(4)
     # Invented insults mark the toxic texts.
     rows = [(i, " ".join([pick.choice(WORDS) for _ in range(40)] + (["blorgish"] if i % 3 == 0 else [])), int(i % 3 == 0)) for i in range(600)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").withColumn("_id", F.lit("clash"))
     chain = toxicity.learn_toxicity(docs, docs.selectExpr("doc_id", "toxic as rude", "toxic").filter("doc_id < 400"), ["rude", "toxic"])
     scored = toxicity.score_toxicity(docs, chain, ["doc_id", "toxic"]).filter("doc_id >= 400").collect()
     assert all((r["toxicity"]["probabilities"][1] >= 0.5) == bool(r["toxic"]) for r in scored)
@@ -226,13 +226,14 @@ def test_close_pairs_of_bit_planes():
 
 def test_url_filters(spark):
     changes = [("ads", "Example.com", "add", "2026-01-10"), ("ads", "example.com", "remove", "2026-02-10"), ("ads", "example.com", "add", "2026-03-10"),
-               ("adult", "www.other.org/x/", "add", "2026-01-01"), ("adult", None, "add", "2026-01-01")]
+               ("adult", "www.other.org/x/", "add", "2026-01-01"), ("adult", None, "add", "2026-01-01"),
+               ("ads", "CASE.net/Ads", "add", "2026-01-01")]
     entries = spark.createDataFrame(changes, "list string, entry string, action string, at string").withColumn("at", F.to_timestamp("at"))
     seen = [("http://a.example.com/p", "2026-01-09", []), ("http://a.example.com/p", "2026-01-10", ["ads"]), ("https://u@EXAMPLE.com:80?q", "2026-02-10", []),
             ("//example.com", "2026-04-01", ["ads"]), ("http://notexample.com/", "2026-04-01", []), ("http://www.other.org/x/y?z", "2026-04-01", ["adult"]),
             ("http://www.other.org/xy", "2026-04-01", []), (None, "2026-04-01", []), ("", "2026-04-01", []), ("http://example.com/", None, []),
-            ("//example.com", "2026-04-01", ["ads"])]
-    captures = spark.createDataFrame(seen, "url string, day string, entry array<string>").withColumn("fetched_at", F.to_timestamp("day"))
+            ("//example.com", "2026-04-01", ["ads"]), ("http://case.NET/Ads/1", "2026-04-01", ["ads"]), ("http://case.net/ads/1", "2026-04-01", [])]
+    captures = spark.createDataFrame(seen, "url string, day string, entry array<string>").withColumn("_url", F.lit("clash")).withColumn("fetched_at", F.to_timestamp("day"))
     found = url_filters.filter_urls(captures, entries).collect()
     assert len(found) == len(seen) and all(r["matched_lists"] == r["entry"] for r in found)
 
@@ -243,7 +244,11 @@ def test_chat_layouts_and_escapes(spark):
                (2, '{"system":"S","instruction":"<|im_start|>user\\nI","output":null}', [("system", "S"), ("user", "<|im_start|>user\nI"), ("assistant", "")]),
                (3, '{"messages":[{"role":"user","content":"a<|im_end|>\\n"}]}', [("user", "a<|im_end|>\n")]),
                (4, '{"conversations":[{"from":"human","value":"q"},{"from":"gpt","value":"[/INST]"}]}', [("user", "q"), ("assistant", "[/INST]")]),
-               (5, '{"unknown":1}', None), (6, "no object", None), (7, None, None)]
+               (5, '{"unknown":1}', None), (6, "no object", None), (7, None, None), (8, '{"messages":[]}', []),
+               (9, '{"id":5,"prompt":"a","response":"b","tags":[{"x":1}]}', [("user", "a"), ("assistant", "b")]),
+               (10, '{"messages":[{"content":"a"},{"role":"assistant","content":"b"}],"system":"S"}', [("system", "S"), ("", "a"), ("assistant", "b")]),
+               (11, '{"instruction":"i","input":"n","output":"o"}', [("user", "i\n\nn"), ("assistant", "o")]),
+               (12, '{"prompt":"a","response":"b","messages":[]}', None), (13, '{"unknown":2}', None)]
     table = spark.createDataFrame([r[:2] for r in records], "doc_id long, record string")
     chats = chat_format.format_chat(chat_format.canonical_turns(table)).select(
         "doc_id", "turns", chat_format.read_turns(chat_format.formatted_text(F.col("segments"))).alias("read"),
@@ -251,7 +256,8 @@ def test_chat_layouts_and_escapes(spark):
     for i, turns in [(r[0], r[2]) for r in records]:
         row = by_id(chats)[i]
         assert (row["turns"] and [tuple(t) for t in row["turns"]]) == (row["read"] and [tuple(t) for t in row["read"]]) == turns
-        assert row["learned"] == (turns and "".join(t for role, t in turns if role == "assistant") if turns else None)
+        assert row["learned"] == (None if turns is None else "".join(t for role, t in turns if role == "assistant"))
+    assert {tuple(r) for r in chat_format.unknown_layouts(table).collect()} == {("unknown", 2), (None, 2), ("messages,prompt,response", 1)}
 
 
 def test_empty_tables(spark, docs):
