@@ -88,7 +88,11 @@ def load_job(spark: SparkSession, objects: DataFrame, base: tuple[DataFrame, Dat
     with Persisted() as keep:
         result = incremental_load(works, tags, work_tags, objects, as_of, window, keep)
         if result.changed:
-            store.write(result.tables(), version)
+            quarantine = result.quarantine
+            if store.has("quarantine"):  # keep what earlier loads and streams have set aside
+                earlier = store.read("quarantine")
+                quarantine = earlier.unionByName(quarantine.join(earlier, ["object_key", "stored_at", "body"], "left_anti"))
+            store.write({**result.tables(), "quarantine": quarantine}, version)
     return store
 
 

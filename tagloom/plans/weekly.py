@@ -54,8 +54,8 @@ def weekly_cycle(spark: SparkSession, candidates: DataFrame, landing: L.LandingA
     load_job(spark, objects, current_tables(spark, store, base), tables_root, as_of, version=run)
     works, tags, work_tags = current_tables(spark, store, base)
     embed_corpus(C.corpus(works, tags, work_tags), collection, encoder_factory, version=run)
-    rejected = store.read("quarantine", version=run).count() if store.is_published(run) else 0
-    report = CycleReport(landed, L.latest_fresh_objects(objects, as_of).count() - rejected, works.count())
+    loaded = L.parse_objects(L.latest_fresh_objects(objects, as_of)).where("reason is null").count()
+    report = CycleReport(landed, loaded, works.count())
     log.info("%d works landed, %d works loaded, %d points written", *report)
     return report
 

@@ -183,3 +183,14 @@ def test_text_after_the_object_is_rejected(spark):
               '\n{"work_id":1}': None, "[1]": "json", '{"work_id":1': "json", '{"work_id":1},"x"] ': "json", "": "json"}
     got = L.parse_objects(objects(spark, [("works/1.json", AS_OF, b) for b in bodies])).collect()
     assert {r.body: r.reason for r in got} == bodies
+
+
+def test_load_keeps_earlier_rejects(spark, start, scratch):
+    at = AS_OF - dt.timedelta(days=1)
+    rows = [("works/1.json", at, record(kudos=11)), ("works/2.json", at, "{")]
+    LD.load_job(spark, objects(spark, rows), start, scratch, AS_OF)
+    later = [("works/3.json", AS_OF, "no object"), *rows]
+    store = LD.load_job(spark, objects(spark, later), start, scratch, AS_OF + dt.timedelta(days=1))
+    assert sorted(r.object_key for r in store.read("quarantine").collect()) == ["works/2.json", "works/3.json"]
+    store = LD.load_job(spark, objects(spark, [("works/1.json", AS_OF, record(kudos=12))]), start, scratch, AS_OF)
+    assert store.read("quarantine").count() == 2 and store.read("works").first().kudos == 12
