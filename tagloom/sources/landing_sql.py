@@ -139,3 +139,13 @@ SELECT w.work_id, w.kudos, l.last_stored_at, l.last_stored_at IS NULL AS never_l
 FROM works w LEFT JOIN last l ON l.work_id = w.work_id
 WHERE w.work_id NOT IN (SELECT work_id FROM ({FRESH_RECORDS_SQL}))
 """
+
+TAG_TRENDS_SQL = f"""
+WITH v AS (SELECT work_id, stored_at, kudos, {split_commas_sql("tags")} AS names FROM ({PARSED_OBJECTS_SQL}) WHERE reason IS NULL
+           QUALIFY row_number() OVER (PARTITION BY work_id, stored_at ORDER BY body DESC) = 1),
+g AS (SELECT *, CAST(kudos AS BIGINT) - lag(kudos) OVER (PARTITION BY work_id ORDER BY stored_at) AS gain FROM v),
+n AS (SELECT CAST(date_trunc('week', stored_at) AS DATE) AS week, work_id, gain, unnest(list_distinct(names)) AS tag FROM g WHERE gain IS NOT NULL)
+SELECT week, tag, count(DISTINCT work_id) AS works, CAST(sum(gain) AS BIGINT) AS kudos_gain,
+       CAST(row_number() OVER (PARTITION BY week ORDER BY sum(gain) DESC, tag) AS INTEGER) AS rank
+FROM n GROUP BY week, tag
+"""

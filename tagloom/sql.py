@@ -14,6 +14,7 @@ def expected_sql() -> dict[str, str]:
     from tagloom.operators import maintenance_sql as M
     from tagloom.operators import selection_sql as S
     from tagloom.operators import similarity_sql as R
+    from tagloom.plans import reconcile_sql as RC
     from tagloom.plans import reports_sql as P
     from tagloom.sources import landing_sql as L
 
@@ -53,6 +54,8 @@ def expected_sql() -> dict[str, str]:
         "raw_scan": L.RAW_SCAN_SQL,
         "raw_compact": L.RAW_COMPACT_SQL,
         "work_history": L.WORK_HISTORY_SQL,
+        "tag_trends": L.TAG_TRENDS_SQL,
+        "reconcile_layers": RC.RECONCILE_LAYERS_SQL,
         "split_tags": L.SPLIT_TAGS_SQL,
         "resolve_tag_ids": L.RESOLVE_TAG_IDS_SQL,
         "stale_works": L.STALE_WORKS_SQL,

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from tagloom.plans import embed, features, history, ingest, load, model, recommend, reports, tables
+from tagloom.plans import embed, features, history, ingest, load, model, recommend, reconcile, reports, tables
 from tagloom.sql import expected_sql
 from tagloom.testing import compare, duckdb_views
 
@@ -37,12 +37,13 @@ RUNS = {
     "seed_lookup": reports.run_seed_lookup, "vector_coverage": reports.run_vector_coverage,
     "cascade_delete": tables.run_cascade_delete, "integrity_check": tables.run_integrity_check,
     "tables_roundtrip": tables.run_tables_roundtrip, "vector_upsert": embed.run_vector_upsert,
-    "work_history": history.run_work_history, "run_counts": reports.run_counts,
+    "work_history": history.run_work_history, "tag_trends": history.run_tag_trends,
+    "reconcile_layers": reconcile.run_reconcile_layers, "run_counts": reports.run_counts,
 }
 
 QUICK_ON_ODD = ["corpus", "clean_tags", "clean_summary", "summary_tfidf", "hybrid_features",
                 "recommend_sparse", "recommend_dense", "skip_bad_records", "raw_scan", "split_tags",
-                "work_history", "popularity_page", "ingest_budget", "integrity_check", "cascade_delete", "flatten_record"]
+                "work_history", "tag_trends", "reconcile_layers", "popularity_page", "ingest_budget", "integrity_check", "cascade_delete", "flatten_record"]
 
 
 def test_every_statement_has_a_query():

@@ -5,10 +5,11 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from tagloom.operators import corpus
 from tagloom.operators.embedding import HashingEncoder
 from tagloom.operators.ordering import number_rows, with_neighbours
-from tagloom.plans import drift, history, ingest, model, weekly
-from tagloom.plans.load import load_weekly
+from tagloom.plans import drift, history, ingest, model, reconcile, weekly
+from tagloom.plans.load import full_reload, load_weekly
 from tagloom.sources import landing as L
 from tagloom.sources.tables import read_table, relational
 from tagloom.sources.vectors import VectorCollection
@@ -79,3 +80,13 @@ def test_cycle_goes_on_where_it_stopped(spark, sf001, scratch):
         assert report == whole and state(*rest, stopped) == expected
     works = weekly.create_tables(spark, f"{stopped}/tables").read("works")
     assert report.works_landed > 0 and report.points_written == works.count() == rest[1].read().count()
+
+
+def test_nothing_differs_after_a_full_load(spark, sf001):
+    landed = read_table(spark, sf001, "work_objects")
+    result = full_reload(landed)
+    tables = [t.persist() for t in (result.works, result.tags, result.work_tags)]
+    points = corpus.display_payload(tables[0])
+    assert reconcile.reconcile_layers(landed, *tables, points).count() == 0
+    stale = points.withColumn("kudos", F.col("kudos") + 1)
+    assert {(r.layer, r.field) for r in reconcile.reconcile_layers(landed, *tables, stale).collect()} == {("vectors", "kudos")}
