@@ -2,8 +2,8 @@
 
 The weekly incremental load takes the works landed within the refresh window, reads the
 latest version of each, quarantines versions that cannot be loaded, upserts works and tags
-and replaces links.  The three tables (and the quarantine) are written as one new version
-of a store and published together; with nothing fresh, nothing is written.
+and replaces links.  What changed in the three tables (and the quarantine) is written as one new
+version of a store and published together; with nothing fresh, nothing is written.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagloom.functions import text as X
@@ -24,6 +24,7 @@ from tagloom.sources.tables import read_table, relational
 
 # The scheduled instant of the weekly run the jobs default to (midnight UTC, 1 October 2026).
 WEEKLY_AS_OF = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
+LATEST = "latest_versions"
 
 
 @dataclass
@@ -39,21 +40,31 @@ class LoadResult:
                 "quarantine": self.quarantine}
 
 
+def apply_parsed(works: DataFrame, tags: DataFrame, work_tags: DataFrame, parsed: DataFrame,
+                 insert_at: dt.datetime | str, changed_only: bool = False) -> LoadResult:
+    """Apply landing rows that ``parse_objects`` has read, one for each work, to the three tables.
+
+    With ``changed_only``, the result holds the works that have a record, the new tags and the links
+    of the works whose tag lists are not empty, and no other rows.
+    """
+    incoming = parsed.where(F.col("reason").isNull()).select(*L.record_columns(), "stored_at")
+    quarantine = parsed.where(F.col("reason").isNotNull()).select("object_key", "stored_at", "body", "reason")
+    written = MT.upsert_works(works, incoming, insert_at, changed_only)
+    names = MT.tag_lists(incoming)
+    added = MT.new_tags(tags, names, work_tags)
+    all_tags = tags.select("id", "name").unionByName(added)
+    links = MT.resolve_tag_ids(names, all_tags)
+    if changed_only:
+        return LoadResult(written, added, links, quarantine)
+    return LoadResult(written, all_tags, MT.replace_work_tags(work_tags, links, names.select("work_id")), quarantine)
+
+
 def apply_records(works: DataFrame, tags: DataFrame, work_tags: DataFrame, latest: DataFrame,
                   insert_at: dt.datetime | str, keep=lambda df: df) -> LoadResult:
     """Apply the latest landed version of each work in ``latest`` (object_key, stored_at,
     body) to the three tables.  ``insert_at`` is a time or 'stored_at', the landing time;
     ``keep`` may persist the parsed records, which every output table reads."""
-    parsed = keep(L.parse_objects(latest))
-    incoming = parsed.where(F.col("reason").isNull()).select(*L.record_columns(), "stored_at")
-    quarantine = parsed.where(F.col("reason").isNotNull()).select(
-        "object_key", "stored_at", "body", "reason")
-    new_works = MT.upsert_works(works, incoming, insert_at)
-    names = MT.tag_lists(incoming)
-    new_tags = MT.upsert_tags(tags, names, work_tags)
-    links = MT.resolve_tag_ids(names, new_tags)
-    new_links = MT.replace_work_tags(work_tags, links, names.select("work_id"))
-    return LoadResult(new_works, new_tags, new_links, quarantine)
+    return apply_parsed(works, tags, work_tags, keep(L.parse_objects(latest)), insert_at)
 
 
 def incremental_load(works: DataFrame, tags: DataFrame, work_tags: DataFrame,
@@ -75,6 +86,29 @@ def current_tables(spark: SparkSession, store: VersionedStore,
     return tuple(store.read(name, RELATIONAL[name]) for name in ("works", "tags", "work_tags"))
 
 
+def publish_load(store: VersionedStore, base: tuple[DataFrame, DataFrame, DataFrame], parsed: DataFrame,
+                 insert_at: dt.datetime | str, rejected: DataFrame | None = None,
+                 more: dict[str, DataFrame] | None = None, version: int | None = None) -> None:
+    """Apply ``parsed`` to the published tables and publish what changed; the first time, whole tables.
+
+    The versions applied are published with them, so that a load or stream that shares the store never
+    goes back to an older one.  ``rejected`` are the rows to set aside, by default those of ``parsed``;
+    ``more`` are further tables to publish.
+    """
+    changes = store.current() is not None
+    result = apply_parsed(*current_tables(store.spark, store, base), parsed, insert_at, changed_only=changes)
+    rejected = result.quarantine if rejected is None else rejected
+    if store.has("quarantine"):  # do not set the same row aside again
+        rejected = rejected.join(store.read("quarantine"), ["object_key", "stored_at", "body"], "left_anti")
+    store.write({**result.tables(), "quarantine": rejected, LATEST: parsed.select(*version_columns()), **(more or {})},
+                version, changes)
+
+
+def version_columns() -> list[Column]:
+    """The columns by which a landed version is known; the digest spares reading bodies."""
+    return [F.col("object_key"), F.col("stored_at"), F.sha2(F.col("body"), 256).alias("digest"), F.col("body")]
+
+
 def load_job(spark: SparkSession, objects: DataFrame, base: tuple[DataFrame, DataFrame, DataFrame],
              root: str, as_of: dt.datetime = WEEKLY_AS_OF,
              window: dt.timedelta = L.REFRESH_WINDOW, version: int | None = None) -> VersionedStore:
@@ -84,15 +118,10 @@ def load_job(spark: SparkSession, objects: DataFrame, base: tuple[DataFrame, Dat
     store = VersionedStore(spark, root)
     if version is not None and store.is_published(version):
         return store
-    works, tags, work_tags = current_tables(spark, store, base)
     with Persisted() as keep:
-        result = incremental_load(works, tags, work_tags, objects, as_of, window, keep)
-        if result.changed:
-            quarantine = result.quarantine
-            if store.has("quarantine"):  # keep what earlier loads and streams have set aside
-                earlier = store.read("quarantine")
-                quarantine = earlier.unionByName(quarantine.join(earlier, ["object_key", "stored_at", "body"], "left_anti"))
-            store.write({**result.tables(), "quarantine": quarantine}, version)
+        parsed = keep(L.parse_objects(L.latest_fresh_objects(objects, as_of, window)))
+        if not parsed.isEmpty():
+            publish_load(store, base, parsed, as_of, version=version)
     return store
 
 

@@ -2,13 +2,13 @@
 
 The landing folder is read as a file stream; each micro-batch is applied in ``foreachBatch``:
 
-* for the ids in the batch, the latest version seen so far is found by combining the batch
-  with the kept latest versions, so a late older row never overwrites newer data;
-* works whose latest version changed are upserted, their tag names added and their links
-  replaced (an invalid latest version is quarantined and skipped);
+* of each work in the batch, the latest version is compared with the time and digest of the version
+  applied before, by a stream or a weekly load, so a late older row never overwrites newer data;
+* works with a newer version are upserted, their tag names added and their links replaced (an
+  invalid latest version is quarantined and skipped);
 * every row of the batch that cannot be loaded is added to the quarantine;
-* the three tables, the latest versions, the quarantine and the number of the last batch of each
-  stream are written as one version of a store and published atomically.
+* only what changed is written, together with the number of the stream's last batch, and published
+  atomically.  After some batches the tables are written out whole again.
 
 Stream progress is checkpointed.  A batch replayed after a restart is known by its stream and
 number and skipped, so no batch is lost or applied twice; a stream with a new checkpoint is
@@ -22,42 +22,49 @@ import json
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tagloom.plans.load import apply_records, current_tables
+from tagloom.plans.load import LATEST, publish_load
 from tagloom.schemas import RELATIONAL, WORK_OBJECTS
 from tagloom.session import Persisted
 from tagloom.sources import fs, landing as L
 from tagloom.sources.store import VersionedStore
 
-LATEST, APPLIED = "latest_objects", "applied_batches"
-QUARANTINE_SCHEMA = "object_key string, stored_at timestamp, body string, reason string"
-APPLIED_SCHEMA = "stream string, batch long"
+APPLIED = "applied_batches"
 
 
-def _newest(spark: SparkSession, store: VersionedStore, name: str, schema) -> DataFrame:
-    """The table of the newest version that has it; other jobs may have published since."""
-    version = next((v for v in reversed(store.versions()) if store.has(name, v)), None)
-    return spark.createDataFrame([], schema) if version is None else store.read(name, version=version)
+def latest_parsed(parsed: DataFrame) -> DataFrame:
+    """The latest version of each work among rows that ``parse_objects`` has read; rows under keys
+    written in another way are left out."""
+    own = parsed.where(F.col("object_key") == L.canonical_key(F.col("key_id")))
+    newest = F.max_by(F.struct(*own.columns), F.struct("stored_at", "body"))
+    return own.groupBy("object_key").agg(newest.alias("m")).select("m.*")
+
+
+def newer_versions(arrived: DataFrame, applied: DataFrame) -> DataFrame:
+    """Those rows of ``arrived`` that are later than the version of their key in ``applied``; of two
+    versions with one time, the greater body is the later."""
+    known = applied.select("object_key", F.col("stored_at").alias("_at"), F.col("digest").alias("_digest"))
+    met = arrived.join(known, "object_key", "left")
+    later = met.where(F.col("_at").isNull() | (F.col("stored_at") > F.col("_at")))
+    tied = met.where((F.col("stored_at") == F.col("_at")) & (F.sha2(F.col("body"), 256) != F.col("_digest")))
+    if not tied.isEmpty():  # only now are the bodies applied before read
+        bodies = applied.select("object_key", F.col("body").alias("_body"))
+        later = later.unionByName(tied.join(bodies, "object_key").where(F.col("body") > F.col("_body")).drop("_body"))
+    return later.select(*arrived.columns)
 
 
 def apply_batch(spark: SparkSession, store: VersionedStore, base, batch: DataFrame, stream: str, batch_id: int) -> None:
-    """Apply one micro-batch of landing rows and publish the result as a new version."""
-    applied = _newest(spark, store, APPLIED, APPLIED_SCHEMA)
-    if not applied.where((F.col("stream") == stream) & (F.col("batch") >= batch_id)).isEmpty():
+    """Apply one micro-batch of landing rows and publish what it changes as a new version."""
+    if store.has(APPLIED) and not store.read(APPLIED).where((F.col("stream") == stream) & (F.col("batch") >= batch_id)).isEmpty():
         return
-    works, tags, work_tags = current_tables(spark, store, base)
-    latest = _newest(spark, store, LATEST, WORK_OBJECTS)
     with Persisted() as keep:
-        batch = keep(batch)
-        arrived = keep(L.latest_work_objects(batch))
-        seen = latest.join(arrived.select("object_key"), "object_key", "left_semi")
-        merged = L.latest_objects(arrived.unionByName(seen))
-        changed = keep(merged.join(seen, ["object_key", "stored_at", "body"], "left_anti"))
-        result = apply_records(works, tags, work_tags, changed, "stored_at", keep)
-        kept_latest = latest.join(changed.select("object_key"), "object_key", "left_anti").unionByName(changed)
-        rejected = _newest(spark, store, "quarantine", QUARANTINE_SCHEMA).unionByName(L.rejected_records(batch))
-        others = applied.where(F.col("stream") != stream)
-        store.write({**result.tables(), "quarantine": rejected, LATEST: kept_latest,
-                     APPLIED: others.union(spark.createDataFrame([(stream, batch_id)], APPLIED_SCHEMA))})
+        parsed = keep(L.parse_objects(batch))
+        changed = latest_parsed(parsed)
+        if store.has(LATEST):
+            changed = newer_versions(keep(changed), store.read(LATEST))
+        rejected = parsed.where(F.col("reason").isNotNull()).select("object_key", "stored_at", "body", "reason")
+        done = spark.range(1).select(F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch"))
+        publish_load(store, base, keep(changed), "stored_at", rejected, {APPLIED: done})
+    store.compact()
 
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:

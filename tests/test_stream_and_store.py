@@ -149,3 +149,32 @@ def test_init_leaves_existing_tables_alone(spark, scratch):
     spark.createDataFrame([(5, "kept")], TAGS).write.parquet(os.path.join(scratch, "tags"))
     assert sorted(init_tables(spark, scratch)) == ["work_tags", "works"]
     assert [tuple(r) for r in spark.read.parquet(os.path.join(scratch, "tags")).collect()] == [(5, "kept")]
+
+
+def test_changes_lie_over_earlier_rows(spark, scratch):
+    store = VersionedStore(spark, scratch)
+    links = lambda *rows: spark.createDataFrame(rows, WORK_TAGS)
+    store.write({"work_tags": links((1, 1), (1, 2), (2, 1), (2, 1)), "tags": spark.createDataFrame([(1, "A")], TAGS)})
+    store.write({"work_tags": links((1, 3)), "tags": spark.createDataFrame([(3, "C")], TAGS)}, changes=True)
+    store.write({"work_tags": links((1, 4), (1, 5), (3, 1))}, changes=True)
+    read = lambda name: sorted(map(tuple, store.read(name).collect()))
+    expected = [(1, 4), (1, 5), (2, 1), (2, 1), (3, 1)]
+    assert read("work_tags") == expected and read("tags") == [(1, "A"), (3, "C")]
+    assert store.read("work_tags", version=1).count() == 3
+    store.compact(most=2)
+    assert len(store.folders()) == 1 and read("work_tags") == expected and read("tags") == [(1, "A"), (3, "C")]
+
+
+def test_late_row_does_not_undo_a_weekly_load(spark, scratch):
+    root, as_of = os.path.join(scratch, "tables"), T0 + dt.timedelta(days=5)
+    newer = spark.createDataFrame([("works/1.json", T0 + dt.timedelta(days=2), body(1, 20, "B"))], WORK_OBJECTS)
+    LD.load_job(spark, newer, base(spark), root, as_of)
+    landing = os.path.join(scratch, "landing")
+    tied = max(body(1, 20, "B"), body(1, 21, "B"))
+    _write_files(spark, landing, [[("works/1.json", T0, body(1, 5)), ("works/2.json", T0, body(2, 7))],
+                                  [("works/1.json", T0 + dt.timedelta(days=2), body(1, 21, "B"))]])
+    works = stream_load(spark, landing, base(spark), root, os.path.join(scratch, "cp"), 1, timeout_s=300)
+    assert {r.work_id: r.kudos for r in works.collect()} == {1: json.loads(tied)["kudos"], 2: 7}
+    store = VersionedStore(spark, root)
+    changed = spark.read.parquet(f"{store.folder()}/works")
+    assert changed.where("work_id not in (1, 2)").isEmpty() and len(store.folders()) == 3
