@@ -100,7 +100,7 @@ def publish_load(store: VersionedStore, base: tuple[DataFrame, DataFrame, DataFr
     rejected = result.quarantine if rejected is None else rejected
     if store.has("quarantine"):  # do not set the same row aside again
         rejected = rejected.join(store.read("quarantine"), ["object_key", "stored_at", "body"], "left_anti")
-    store.write({**result.tables(), "quarantine": rejected, LATEST: parsed.select(*version_columns()), **(more or {})},
+    store.write({**result.tables(), "quarantine": rejected, LATEST: parsed.where("reason is null").select(*version_columns()), **(more or {})},
                 version, changes)
 
 

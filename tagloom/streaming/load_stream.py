@@ -2,10 +2,10 @@
 
 The landing folder is read as a file stream; each micro-batch is applied in ``foreachBatch``:
 
-* of each work in the batch, the latest version is compared with the time and digest of the version
+* of each work in the batch, the latest version that can be loaded is compared with the time and digest of the version
   applied before, by a stream or a weekly load, so a late older row never overwrites newer data;
-* works with a newer version are upserted, their tag names added and their links replaced (an
-  invalid latest version is quarantined and skipped);
+* works with a newer version are upserted, their tag names added and their links replaced, so the
+  result does not depend on how the rows are split into batches;
 * every row of the batch that cannot be loaded is added to the quarantine;
 * only what changed is written, together with the number of the stream's last batch, and published
   atomically.  After some batches the tables are written out whole again.
@@ -31,14 +31,6 @@ from tagloom.sources.store import VersionedStore
 APPLIED = "applied_batches"
 
 
-def latest_parsed(parsed: DataFrame) -> DataFrame:
-    """The latest version of each work among rows that ``parse_objects`` has read; rows under keys
-    written in another way are left out."""
-    own = parsed.where(F.col("object_key") == L.canonical_key(F.col("key_id")))
-    newest = F.max_by(F.struct(*own.columns), F.struct("stored_at", "body"))
-    return own.groupBy("object_key").agg(newest.alias("m")).select("m.*")
-
-
 def newer_versions(arrived: DataFrame, applied: DataFrame) -> DataFrame:
     """Those rows of ``arrived`` that are later than the version of their key in ``applied``; of two
     versions with one time, the greater body is the later."""
@@ -57,13 +49,14 @@ def apply_batch(spark: SparkSession, store: VersionedStore, base, batch: DataFra
     if store.has(APPLIED) and not store.read(APPLIED).where((F.col("stream") == stream) & (F.col("batch") >= batch_id)).isEmpty():
         return
     with Persisted() as keep:
-        parsed = keep(L.parse_objects(batch))
-        changed = latest_parsed(parsed)
+        # every row is classified; the other fields are read only for the versions that are applied
+        classified = keep(L.parse_objects(batch).select(*WORK_OBJECTS.names, "reason"))
+        changed = L.latest_work_objects(classified.where(F.col("reason").isNull()))
         if store.has(LATEST):
             changed = newer_versions(keep(changed), store.read(LATEST))
-        rejected = parsed.where(F.col("reason").isNotNull()).select("object_key", "stored_at", "body", "reason")
+        rejected = classified.where(F.col("reason").isNotNull())
         done = spark.range(1).select(F.lit(stream).alias("stream"), F.lit(batch_id).cast("long").alias("batch"))
-        publish_load(store, base, keep(changed), "stored_at", rejected, {APPLIED: done})
+        publish_load(store, base, keep(L.parse_objects(changed)), "stored_at", rejected, {APPLIED: done})
     store.compact()
 
 

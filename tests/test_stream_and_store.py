@@ -67,7 +67,7 @@ def test_stream_late_row_does_not_overwrite(spark, scratch):
     assert store.current() == 1
 
 
-def test_stream_equals_batch_in_one_batch(spark, scratch):
+def test_stream_equals_batch_but_for_torn_latest_versions(spark, scratch):
     rows = [("works/1.json", T0 + dt.timedelta(days=25), body(1, 3, "A,C")),
             ("works/3.json", T0 + dt.timedelta(days=26), body(3, 4, "D")),
             ("works/3.json", T0 + dt.timedelta(days=27), "{torn")]
@@ -78,7 +78,8 @@ def test_stream_equals_batch_in_one_batch(spark, scratch):
     batch = LD.incremental_load(*base(spark), spark.createDataFrame(rows, WORK_OBJECTS),
                                 dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc))
     cols = ["work_id", "title", "kudos"]
-    assert sorted(streamed.select(cols).collect()) == sorted(batch.works.select(cols).collect())
+    # the weekly load skips work 3, whose latest body is torn; the stream keeps its last good version
+    assert sorted(map(tuple, streamed.select(cols).collect())) == sorted([*map(tuple, batch.works.select(cols).collect()), (3, "w3", 4)])
 
 
 def test_read_object_files(spark, scratch):
