@@ -3,6 +3,9 @@
 Most words of a text are themselves tokens.  Which ones is settled once, before the texts are
 read: every vocabulary entry that its own merges rebuild as a single token.  Such words count as
 one; only the others are merged.
+
+Texts are cut at ASCII white space, which no token spans.  Stretches with unusual characters are
+normalised and cut into words by the tokenizer; their words are then counted in the same way.
 """
 
 from __future__ import annotations
@@ -18,8 +21,9 @@ from tagloom.llm.flat import map_texts
 
 KIND = T.StructType().add("n_bytes", "long").add("n_tokens", "long")
 #: Characters on which lower-casing, composition and the classes of characters are the same here
-#: and in the tokenizer; texts with others are left to the tokenizer.
+#: and in the tokenizer; stretches with others are normalised by the tokenizer.
 PLAIN = regex.compile("[\\t-\\r\\x20-\\x7e\\xa0-\\u012f\\u0131-\\u02af\\u2010-\\u2027\\u20ac]*")
+SPACE = regex.compile("[\\t-\\r ]+")
 MEMO = 500_000
 
 
@@ -35,29 +39,35 @@ class Counter(dict):
     """Number of tokens of a stretch of text without white space: one for a whole token, known
     from the start; for others the sum over their pre-tokens, which are merged, and remembered."""
 
-    def __init__(self, model, split, letters: list[str], whole: dict[str, int]):
-        super().__init__(whole)
-        self.model, self.split, self.letters, self.whole = model, split, letters, whole
+    def __init__(self, tokenizer: Tokenizer, split, letters: list[str], whole: dict[str, int]):
+        byte_of = {c: b for b, c in enumerate(letters)}
+        self.whole = {bytes(map(byte_of.__getitem__, word)).decode(errors="replace"): 1 for word in whole}
+        super().__init__(self.whole)
+        self.tokenizer, self.split, self.letters, self.whole_words = tokenizer, split, letters, whole
+
+    def words(self, stretch: str) -> list[str]:
+        """The pre-tokens, each byte as its letter."""
+        if PLAIN.fullmatch(stretch):
+            return ["".join(map(self.letters.__getitem__, word.encode())) for word in self.split(stretch)]
+        normal = self.tokenizer.normalizer.normalize_str(stretch)
+        return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal)]
 
     def __missing__(self, stretch: str) -> int:
         if len(self) > len(self.whole) + MEMO:
             self.clear()
             self.update(self.whole)
-        n = self[stretch] = sum(
-            self.whole.get(word) or len(self.model.tokenize("".join(map(self.letters.__getitem__, word.encode()))))
-            for word in self.split(stretch))
+        n = self[stretch] = sum(self.whole_words.get(word) or len(self.tokenizer.model.tokenize(word))
+                                for word in self.words(stretch))
         return n
 
 
 def whole_tokens(tokenizer: Tokenizer, suffix: str) -> dict[str, int]:
-    """The words that the vocabulary's merges turn into one token."""
-    byte_of = {c: b for b, c in enumerate(byte_letters())}
-    out = {}
+    """The words, each byte as its letter, that the vocabulary's merges turn into one token."""
+    letters, out = set(byte_letters()), {}
     for entry in tokenizer.get_vocab(with_added_tokens=False):
         word = entry[: len(entry) - len(suffix)]
-        if entry.endswith(suffix) and word and all(c in byte_of for c in word):
-            if len(tokenizer.model.tokenize(word)) == 1:
-                out[bytes(map(byte_of.__getitem__, word)).decode(errors="replace")] = 1
+        if entry.endswith(suffix) and word and letters.issuperset(word) and len(tokenizer.model.tokenize(word)) == 1:
+            out[word] = 1
     return out
 
 
@@ -76,12 +86,14 @@ def count_tokens(docs: DataFrame, vocabulary: str, keep: list[str], into: str =
     def start():
         tokenizer = Tokenizer.from_str(vocabulary)
         tokenizer.no_truncation()
-        cost = Counter(tokenizer.model, regex.compile(pattern).findall, byte_letters(), whole)
+        cost = Counter(tokenizer, regex.compile(pattern).findall, byte_letters(), whole)
 
         def count(text: str) -> int:
-            if PLAIN.fullmatch(text) and not any(s in text for s in special):
+            if any(s in text for s in special):
+                return len(tokenizer.encode(text, add_special_tokens=False).ids)
+            if PLAIN.fullmatch(text):
                 return sum(map(cost.__getitem__, text.lower().split()))
-            return len(tokenizer.encode(text, add_special_tokens=False).ids)
+            return sum(cost[s.lower() if PLAIN.fullmatch(s) else s] for s in SPACE.split(text) if s)
 
         def apply(texts: pa.Array) -> pa.StructArray:
             texts = [t.as_py() or "" for t in texts]

@@ -137,6 +137,18 @@ def test_token_counts(docs):
         assert got[i]["tokens"]["n_tokens"] == len(tokenizer.encode(text or "", add_special_tokens=False).ids)
 
 
+def test_token_counts_of_unusual_characters(spark):
+    vocabulary = tokenizer_file("word_bpe_49k.json")
+    tokenizer = Tokenizer.from_str(vocabulary)
+    pick, parts = random.Random(5), ["The", "don't", "ΟΔΟΣ", "Σ", "日本語", "🎉", "™", "e\u0301", "\u0301", "İ", "ŉ", "Ǆ", "\u2028", "\x85", "\x1c",
+                                     "\xa0", "\u3000", " ", "\n", "\x0b", "42", "½", "ﬁ", "'LL", "K", "각", "\u1100\u1161", "\ufffd", "\0", "<|", "e\u0345"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 12))) for _ in range(3000)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(token_counts.count_tokens(rows, vocabulary, ["doc_id"]))
+    wrong = [t for i, t in enumerate(texts) if got[i]["tokens"]["n_tokens"] != len(tokenizer.encode(t, add_special_tokens=False).ids)]
+    assert not wrong, wrong[:5]
+
+
 def test_byte_bpe(docs, monkeypatch):
     lines = tokenizer_file("byte_bpe_multi_50k.tiktoken").splitlines()
     ranks = byte_bpe.read_ranks(lines)
