@@ -106,9 +106,11 @@ class VersionedStore:
                   .unionByName(full.join(newest, key, "left_anti")))
         return conform(df, schema) if schema is not None else df
 
+    def names(self) -> list[str]:
+        """The tables of the current version."""
+        return sorted({name for folder in self.folders() for name in fs.list_names(self.spark, folder)})
+
     def compact(self, most: int = 16) -> None:
         """Publish the current version again as whole tables if it is made up of over ``most`` folders."""
-        folders = self.folders()
-        if len(folders) > most:
-            names = {name for folder in folders for name in fs.list_names(self.spark, folder)}
-            self.write({name: self.read(name) for name in sorted(names)})
+        if len(self.folders()) > most:
+            self.write({name: self.read(name) for name in self.names()})
