@@ -23,7 +23,7 @@ from tagloom.sources import fs
 from tagloom.sources.tables import conform
 
 #: Changed rows of these tables replace all earlier rows with the same key; those of others are added.
-REPLACED_BY = {"works": "work_id", "work_tags": "work_id", "latest_versions": "object_key", "applied_batches": "stream"}
+REPLACED_BY = {"works": "work_id", "work_tags": "work_id", "topic_members": "work_id", "latest_versions": "object_key", "applied_batches": "stream"}
 
 
 class VersionedStore:
