@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import bisect
 import functools
+import hashlib
 import itertools
 from collections.abc import Iterator
 
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, functions as F, types as T
 from tagloom.llm.flat import BYTE_VALUES, map_texts, prefix_hashes, span_hashes, text_blocks
 
 GRAM = 20
+OTHER_VALUES = np.random.Generator(np.random.PCG64(8)).integers(1, 2**63, 256, dtype=np.uint64)
 
 
 def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
@@ -54,18 +56,29 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, span: int, at_once: int
                first + begin - offsets[doc[begin]], end + span - begin, anchor[begin] - begin)
 
 
-RUN = T.StructType().add("anchor", "long").add("bytes", "long").add("first", "long").add("length", "integer").add("place", "integer")
+def digests(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Strong digests of ranges, which confirm that ranges with the same hash have the same bytes."""
+    view = memoryview(data)
+    return np.frombuffer(b"".join([hashlib.blake2b(view[a:b], digest_size=8).digest()
+                                   for a, b in zip(starts.tolist(), stops.tolist())]), np.int64)
 
 
-def _runs(span: int):
+RUN = T.StructType().add("anchor", "long").add("bytes", "long").add("first", "long").add("length", "integer").add(
+    "place", "integer").add("digest", "long")
+
+
+def _runs(span: int, digest: bool):
+    """The runs of each text; without ``digest`` that column is 0."""
     def apply(texts: pa.Array) -> pa.StructArray:
-        found, sizes = [[np.zeros(0, np.int64)] * 5], [np.zeros(1, np.int64)]
+        found, sizes = [[np.zeros(0, np.int64)] * 6], [np.zeros(1, np.int64)]
         for _, _, data, offsets in text_blocks(texts):
             parts = [*anchored_runs(data, offsets, span)]
             sizes.append(sum((np.bincount(p[0], minlength=len(offsets) - 1) for p in parts), np.zeros(len(offsets) - 1, np.int64)))
-            found += [p[1:] for p in parts]
+            for doc, *run in parts:
+                start = offsets[doc] + run[2]
+                found.append([*run, digests(data, start, start + run[3]) if digest else np.zeros(len(doc), np.int64)])
         columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-        columns[3:] = [c.cast(pa.int32()) for c in columns[3:]]
+        columns[3:5] = [c.cast(pa.int32()) for c in columns[3:5]]
         runs = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)), pa.int32()), pa.StructArray.from_arrays(columns, RUN.names))
         return pa.StructArray.from_arrays([runs], ["runs"])
     return apply
@@ -175,12 +188,13 @@ def _parts(pairs: pa.StructArray) -> pa.StructArray:
 
 def _windows(span: int):
     def apply(parts: pa.Array) -> pa.StructArray:
-        out = []
+        out = [[], []]
         for part in parts:
-            prefix = prefix_hashes(BYTE_VALUES[np.frombuffer(part.as_py(), np.uint8)])
-            at = np.arange(len(prefix) - span)
-            out.append(span_hashes(prefix, at, at + span).view(np.int64))
-        return pa.StructArray.from_arrays([pa.array(out, pa.list_(pa.int64()))], ["hashes"])
+            data = np.frombuffer(part.as_py(), np.uint8)
+            at = np.arange(len(data) - span + 1)
+            for hashes, values in zip(out, (BYTE_VALUES, OTHER_VALUES)):
+                hashes.append(span_hashes(prefix_hashes(values[data]), at, at + span).view(np.int64))
+        return pa.StructArray.from_arrays([pa.array(x, pa.list_(pa.int64())) for x in out], ["hash", "check"])
     return apply
 
 
@@ -188,21 +202,21 @@ def find_repeats(docs: DataFrame, packed: DataFrame, span: int, folder: str, *,
     """(key, start, stop): the bytes of ``docs`` (key, text) covered by a string of ``span`` bytes
     that also starts elsewhere, in the same text or another.  Ranges may overlap.
 
-    A run whose bytes occur twice is covered as a whole.  Only different texts around a common
+    A run whose bytes occur twice, by hash and by a strong digest, is covered as a whole.  Only different texts around a common
     anchor are fetched, from ``packed`` (key, packed.text and others), and compared, each once.
     Groups of over ``max_group`` such texts are never gathered: there, equal strings are counted by
-    their hashes.  ``folder`` takes the anchors that repeat and their runs.
+    two independent hashes.  ``folder`` takes the anchors that repeat and their runs.
     """
     spark = docs.sparkSession
-    runs = map_texts(docs, ["key"], "found", T.StructType().add("runs", T.ArrayType(RUN)), lambda: _runs(span))
-    runs = runs.select("key", F.inline("found.runs"))
+    runs = lambda digest: map_texts(docs, ["key"], "found", T.StructType().add("runs", T.ArrayType(RUN)),
+                                    lambda: _runs(span, digest)).select("key", F.inline("found.runs"))
     table = lambda rows, name: (rows.write.parquet(f"{folder}/{name}"), spark.read.parquet(f"{folder}/{name}"))[1]
     # Written first, so that the joins can split the rows of an anchor that very many texts share.
-    anchors = table(runs.groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
-    runs = table(runs.join(anchors, "anchor"), "runs")
-    texts = table(runs.groupBy("anchor", "bytes").agg(
+    anchors = table(runs(False).groupBy("anchor").count().filter("count > 1").select("anchor"), "anchors")
+    runs = table(runs(True).join(anchors, "anchor"), "runs")
+    texts = table(runs.groupBy("anchor", "bytes", "digest").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "first", "length", "place")).alias("one")), "texts")
-    copied = runs.join(texts.filter("copies > 1").select("anchor", "bytes"), ["anchor", "bytes"]).select(
+    copied = runs.join(texts.filter("copies > 1").select("anchor", "bytes", "digest"), ["anchor", "bytes", "digest"]).select(
         "key", F.col("first").alias("start"), (F.col("first") + F.col("length")).alias("stop"))
     sizes = texts.groupBy("anchor").agg(F.count("*").alias("texts")).filter("texts > 1")
     wanted = texts.join(sizes, "anchor").select("one.*", "anchor", "texts").groupBy("key").agg(
@@ -216,9 +230,12 @@ def find_repeats(docs: DataFrame, packed: DataFrame, span: int, folder: str, *,
         "anchor").sortWithinPartitions("anchor").mapInArrow(_compare_groups(span), "key long, start long, stop long"))
     if sizes.filter(F.col("texts") > max_group).isEmpty():
         return found
-    strings = map_texts(parts.filter(F.col("texts") > max_group), ["key", "first"], "own", T.StructType().add(
-        "hashes", T.ArrayType(T.LongType())), lambda: _windows(span), "part").select("key", "first", F.posexplode("own.hashes").alias("at", "hash"))
-    return found.union(strings.join(strings.groupBy("hash").count().filter("count > 1"), "hash").groupBy("key", "first").agg(
+    windows = map_texts(parts.filter(F.col("texts") > max_group), ["key", "first", "anchor"], "own", T.StructType().add(
+        "hash", T.ArrayType(T.LongType())).add("check", T.ArrayType(T.LongType())), lambda: _windows(span), "part")
+    strings = windows.select("key", "first", "anchor", F.posexplode(F.arrays_zip("own.hash", "own.check")).alias("at", "s")).select(
+        "key", "first", "at", "anchor", "s.*")
+    same = ["anchor", "hash", "check"]
+    return found.union(strings.join(strings.groupBy(same).count().filter("count > 1"), same).groupBy("key", "first").agg(
         (F.col("first") + F.min("at")).alias("start"), (F.col("first") + F.max("at") + span).alias("stop")).select("key", "start", "stop"))
 
 
@@ -256,7 +273,7 @@ def remove_repeats(docs: DataFrame, keep: list[str], folder: str, into: str = "d
                    whole_characters: bool = False) -> DataFrame:
     """The columns ``keep`` of every document and a struct ``into`` with ``spans``, the ranges of
     bytes covered by strings of ``span`` bytes that start twice or more in the corpus, and
-``kept``, the other bytes of its ``text``.
+    ``kept``, the other bytes of its ``text``.
 
     All documents are judged on the text as given, so every copy of a passage goes.  Matches do
     not run across documents.  Null counts as empty; a text shorter than ``span`` stays whole.

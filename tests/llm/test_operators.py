@@ -7,6 +7,7 @@ import re
 import struct
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 import xxhash
@@ -278,3 +279,14 @@ def test_empty_tables(spark, docs):
     assert simhash.near_duplicates(none).count() == 0
     assert decontamination.mark_overlaps(docs, spark.createDataFrame([], "item_id long, text string"), []).agg(F.sum("overlap.n_hit")).first()[0] == 0
     assert language_id.learn_profiles(none.withColumn("lang", F.lit("aa"))) == {}
+
+
+def test_equal_hashes_of_different_passages_remove_nothing(spark, monkeypatch):
+    # Every range of the same length gets the same hash, so that only the digests tell texts apart.
+    same = lambda prefix, starts, stops: (stops - starts).astype(np.uint64)
+    monkeypatch.setattr(suffix_dedup, "span_hashes", same)
+    texts = [b"a" * 150 + b"b" * 150, b"c" * 150 + b"d" * 150, b"a" * 150 + b"b" * 150]
+    runs = suffix_dedup._runs(200, True)(pa.array([t.decode() for t in texts])).field("runs").to_pylist()
+    keys = [[(r["anchor"], r["bytes"]) for r in own] for own in runs]
+    assert keys[0] == keys[1] == keys[2]
+    assert runs[0] == runs[2] and not {r["digest"] for r in runs[0]} & {r["digest"] for r in runs[1]}
