@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tagloom.operators import similarity as S
+from tagloom.operators.ann import approximate_neighbours
 from tagloom.operators.recall import recall_at_n
 from tagloom.plans import recommend as R
 from tagloom.plans.model import trained_model
@@ -32,3 +33,18 @@ def test_sparse_approx(spark, sf001):
     approx = R.run_recommend_all_sparse_approx(spark, sf001).cache()
     n = items.count()
     _check(approx, S.score_pairs(items, items, "sparse"), n, n, 0.90)
+
+
+def test_items_are_worked_out_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(i, [i % 5, 5 + i % 7], [1.0, 2.0], 5 ** 0.5) for i in range(80)]
+    items = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>, norm double")
+    items = items.mapInArrow(count, items.schema)
+    assert approximate_neighbours(items, items, "sparse", 3, width=12).count() == 240
+    assert computed.value == 80
