@@ -126,3 +126,23 @@ def test_single_seed_call(spark, sf001):
     assert sorted(one.collect()) == sorted(many.collect()) and one.count() == 4
     with pytest.raises(LookupError, match="-5"):
         R.recommend_point(vectors, -5)
+
+
+def test_blocks_meet_without_shuffling_copies_of_the_seeds(spark, sparse):
+    ids, _, df = sparse
+    found = S.score_pairs(df, df, "sparse", top_k=3, tile_rows=2, sent_seeds=0)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "Sort" not in plan
+    # Every task passes on three items for each of its seeds, not three for every block of items.
+    assert found.count() <= 3 * len(ids) * found.rdd.getNumPartitions()
+
+
+def test_best_items_of_many_blocks_with_equal_scores(spark):
+    rows = [(i, [0, 1 + i % 3], [2.0, 1.0], 5 ** 0.5) for i in range(60)] + [(i, [], [], 0.0) for i in range(60, 70)]
+    df = spark.createDataFrame(rows, "id long, idx array<int>, val array<double>, norm double")
+    got = {}
+    for r in S.top_neighbours(df, df, "sparse", 4, tile_rows=6, sent_seeds=0).orderBy("seed_id", "rank").collect():
+        got.setdefault(r.seed_id, []).append(r.work_id)
+    for i in range(60):
+        assert got[i] == [j for j in range(i % 3, 60, 3) if j != i][:4]
+    assert all(got[i] == [0, 1, 2, 3] for i in range(60, 70))
