@@ -1,8 +1,8 @@
 """Batch text embedding with a caller-supplied encoder.
 
 An encoder factory is a picklable callable returning ``encode(texts) -> array (n, dim)``.
-The factory runs once per task inside an iterator pandas UDF, so a model is loaded once per
-task and fed Arrow batches; vectors are scaled to unit length (an all-zero output stays zero).
+The factory runs once per task, so a model is loaded once per task and fed small batches, whose
+vectors are passed on before the next batch is encoded; vectors are scaled to unit length (an all-zero output stays zero).
 Each text is encoded on its own, so results do not depend on batching or partitioning.
 """
 
@@ -14,7 +14,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,17 +64,17 @@ def embed_texts(texts: DataFrame, encoder_factory: EncoderFactory, dim: int = EM
                 batch_size: int = ENCODE_BATCH, text_col: str = "text") -> DataFrame:
     """(work_id, vector): each text encoded and scaled to unit length as ``dim`` floats."""
 
-    @F.pandas_udf(T.ArrayType(T.FloatType()))
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = encoder_factory()
-        for series in batches:
-            values = series.fillna("").tolist()
-            rows = []
-            for start in range(0, len(values), batch_size):
-                mat = np.asarray(model(values[start:start + batch_size]), dtype=np.float64)
+        for batch in batches:
+            for start in range(0, batch.num_rows, batch_size):
+                part = batch.slice(start, batch_size)
+                mat = np.asarray(model(part["text"].fill_null("").to_pylist()), dtype=np.float64)
                 if mat.ndim != 2 or mat.shape[1] != dim:
                     raise ValueError(f"encoder returned shape {mat.shape}, expected (n, {dim})")
-                rows.extend(_unit_rows(mat).astype(np.float32))
-            yield pd.Series(rows)
+                values = pa.array(_unit_rows(mat).astype(np.float32).reshape(-1))
+                offsets = pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * dim)
+                yield pa.RecordBatch.from_arrays([part["work_id"], pa.ListArray.from_arrays(offsets, values)], ["work_id", "vector"])
 
-    return texts.select("work_id", encode(F.col(text_col)).alias("vector"))
+    schema = T.StructType([texts.schema["work_id"], T.StructField("vector", T.ArrayType(T.FloatType()))])
+    return texts.select("work_id", F.col(text_col).alias("text")).mapInArrow(encode, schema)

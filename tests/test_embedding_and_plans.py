@@ -39,3 +39,12 @@ def test_feature_plans_stay_in_the_jvm(spark, sf001, run):
     plan = run(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_texts_are_encoded_in_a_streaming_map(spark):
+    texts = spark.range(0, 500, 1, 1).selectExpr("id as work_id", "if(id % 9 = 0, null, 'fox') as text")
+    vectors = EM.embed_texts(texts, EM.HashingEncoder(8), 8, 50)
+    plan = vectors._jdf.queryExecution().executedPlan().toString()
+    # A map passes vectors on batch by batch; a column function holds all those of its input batch.
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+    assert [r.work_id for r in vectors.orderBy("work_id").collect()] == list(range(500))
