@@ -146,3 +146,35 @@ def test_best_items_of_many_blocks_with_equal_scores(spark):
     for i in range(60):
         assert got[i] == [j for j in range(i % 3, 60, 3) if j != i][:4]
     assert all(got[i] == [0, 1, 2, 3] for i in range(60, 70))
+
+
+def _long_vectors(n, columns=3000):
+    """Made-up works: a few frequent features and many rare ones, as tags and summary terms are."""
+    import pyarrow as pa
+
+    rng = np.random.default_rng(3)
+    idx = [np.unique(np.append(columns * rng.random(12) ** 6, rng.integers(0, columns, 20)).astype(np.int32)) for _ in range(n)]
+    val = [np.where(c < 50, 4.0, 0.5) * (rng.random(len(c)) + 0.1) for c in idx]
+    return pa.RecordBatch.from_pydict({"id": np.arange(n), "idx": idx, "val": val, "norm": [np.linalg.norm(v) for v in val], "n": np.full(n, 5)})
+
+
+@pytest.mark.parametrize("kind", ["sparse", "dense"])
+def test_bounds_spare_most_products_and_lose_no_best_item(monkeypatch, kind):
+    import pyarrow as pa
+
+    rows = _long_vectors(3000)
+    mat = np.zeros((3000, 3000))
+    for k, (c, v) in enumerate(zip(rows["idx"].to_pylist(), rows["val"].to_pylist())):
+        mat[k, c] = v
+    if kind == "dense":
+        mat = np.random.default_rng(4).normal(size=(3000, 12))
+        rows = pa.RecordBatch.from_pydict({"id": np.arange(3000), "vector": list(mat), "n": np.full(3000, 5)})
+    items, multiplied = (S.SparseItems if kind == "sparse" else S.DenseItems), []
+    whole = items.products
+    monkeypatch.setattr(items, "products", lambda self, seeds, *span: multiplied.append(seeds.num_rows) or whole(self, seeds, *span))
+    seeds, start = rows.slice(0, 100), S._cosine_scorer(kind, True, True)
+    found = pa.Table.from_batches(S._meet(start, ((k, rows.slice(k, 500), 0, seeds) for k in range(0, 3000, 500)))).to_pylist()
+    unit = mat / np.linalg.norm(mat, axis=1)[:, None]
+    want = _top({(s, w): v for s, scores in enumerate(unit[:100] @ unit.T) for w, v in enumerate(scores) if w != s}, 5)
+    assert {s: [r["work_id"] for r in found if r["seed_id"] == s] for s in range(100)} == {s: [w for w, _ in best] for s, best in want.items()}
+    assert sum(multiplied) < 6 * 100
