@@ -317,6 +317,11 @@ def _unpacked(block: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(block.as_buffer()).read_next_batch()
 
 
+def item_shares(seed_parts: int, cores: int) -> int:
+    """Into how many shares to cut the items: the fewest that keep the cores busy."""
+    return min(range(1, max(3, math.ceil(cores / seed_parts)) + 1), key=lambda shares: math.ceil(seed_parts * shares / cores) / shares)
+
+
 def scan_items(seeds: DataFrame, items: DataFrame, start: Callable[[pa.RecordBatch], Scorer], schema: str,
                item_rows: int = ITEM_ROWS, sent_seeds: int = SENT_SEEDS) -> DataFrame:
     """What the scorers that ``start(items)`` returns find for every block of items and every batch of seeds.
@@ -333,7 +338,10 @@ def scan_items(seeds: DataFrame, items: DataFrame, start: Callable[[pa.RecordBat
         return items.mapInArrow(read, schema)
 
     folder = run_dir(items.sparkSession, "blocks")
-    pairs = packed(items, "items", item_rows, f"{folder}/items").crossJoin(packed(seeds, "seeds", ITEM_ROWS, f"{folder}/seeds"))
+    held, passing = packed(seeds, "seeds", ITEM_ROWS, f"{folder}/seeds"), packed(items, "items", item_rows, f"{folder}/items")
+    # A task holds one part of the seeds and passes on what it finds once for each share of the items.
+    shares = item_shares(held.rdd.getNumPartitions(), items.sparkSession.sparkContext.defaultParallelism)
+    pairs = passing.coalesce(shares).join(held.hint("shuffle_replicate_nl"), how="cross")
 
     def pass_by(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _meet(start, ((b["items_block"][k].as_py(), _unpacked(b["items"][k]), b["seeds_block"][k].as_py(), _unpacked(b["seeds"][k]))

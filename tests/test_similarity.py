@@ -178,3 +178,10 @@ def test_bounds_spare_most_products_and_lose_no_best_item(monkeypatch, kind):
     want = _top({(s, w): v for s, scores in enumerate(unit[:100] @ unit.T) for w, v in enumerate(scores) if w != s}, 5)
     assert {s: [r["work_id"] for r in found if r["seed_id"] == s] for s in range(100)} == {s: [w for w, _ in best] for s, best in want.items()}
     assert sum(multiplied) < 6 * 100
+
+
+def test_each_seed_is_passed_on_for_few_shares_of_the_items(spark, dense):
+    ids, _, df = dense
+    assert [S.item_shares(parts, 12) for parts in (1, 5, 12, 13, 600)] == [12, 2, 1, 3, 1]
+    found = S.score_pairs(df.repartition(40), df.repartition(40), "dense", top_k=2, tile_rows=1, sent_seeds=0)
+    assert found.count() <= 2 * len(ids) * 3
