@@ -18,23 +18,19 @@ def join_work_tags(works: DataFrame, tags: DataFrame, work_tags: DataFrame) -> D
     return links.join(names, "tag_id", "left").select("work_id", "tag_id", "name")
 
 
-def work_tag_names(works: DataFrame, tags: DataFrame, work_tags: DataFrame) -> DataFrame:
+def work_tag_names(tags: DataFrame, work_tags: DataFrame) -> DataFrame:
     """(work_id, raw_tags): distinct linked tag names of every linked work, sorted by code point.
 
-    Links are de-duplicated on (work_id, name) before grouping, so a group never holds more
-    names than the tag table has, however many links repeat.
+    Repeated names are dropped while they are gathered, so a group never holds more names than the
+    tag table has, however many links repeat, and no task keeps a table of its pairs beside the groups.
     """
-    names = tags.select(F.col("id").alias("tag_id"), "name")
-    pairs = (work_tags.select("work_id", "tag_id")
-             .join(works.select("work_id"), "work_id", "left_semi")
-             .join(names, "tag_id", "inner")
-             .select("work_id", "name").distinct())
-    return pairs.groupBy("work_id").agg(F.array_sort(F.collect_list("name")).alias("raw_tags"))
+    named = work_tags.select("work_id", "tag_id").join(tags.select(F.col("id").alias("tag_id"), "name"), "tag_id")
+    return named.groupBy("work_id").agg(F.array_sort(F.collect_set("name")).alias("raw_tags"))
 
 
 def corpus(works: DataFrame, tags: DataFrame, work_tags: DataFrame) -> DataFrame:
     """One row per work: display fields as stored and tag names joined by ' | ' ('' if none)."""
-    named = work_tag_names(works, tags, work_tags)
+    named = work_tag_names(tags, work_tags)
     return (works.select(*CORPUS_COLUMNS)
             .join(named, "work_id", "left")
             .select(*CORPUS_COLUMNS,
@@ -62,7 +58,7 @@ def cleaned_corpus(corpus_df: DataFrame) -> DataFrame:
 
 def inspect_tags(works: DataFrame, tags: DataFrame, work_tags: DataFrame) -> DataFrame:
     """Each work's sorted distinct raw tag names beside the cleaned tags, with both counts."""
-    named = work_tag_names(works, tags, work_tags)
+    named = work_tag_names(tags, work_tags)
     raw = F.coalesce(F.col("raw_tags"), F.array().cast("array<string>"))
     return (works.select("work_id", "title").join(named, "work_id", "left")
             .select("work_id", "title", raw.alias("raw_tags"))
