@@ -183,16 +183,16 @@ def fit_features(corpus_df: DataFrame, params: FeatureParams = DEFAULT_PARAMS,
                  keep=lambda df: df) -> FittedFeatures:
     """Build all feature stages from a corpus.
 
-    ``keep`` is applied to the stages read more than once (the corpus and the per-work term
-    counts), for example to persist them while the model is written.
+    ``keep`` is applied to the stages read more than once (the corpus, the per-work term counts
+    and the vocabularies), for example to persist them while the model is written.
     """
     corpus_df = keep(corpus_df)
     n = corpus_df.count()
     term_counts = keep(tag_term_counts(corpus_df))
-    tvocab = tag_vocabulary(corpus_df, params, term_counts)
+    tvocab = keep(tag_vocabulary(corpus_df, params, term_counts))
     tcounts = tag_counts(corpus_df, params, tvocab, term_counts)
     grams = keep(summary_ngrams(corpus_df))
-    svocab = summary_vocabulary(corpus_df, params, grams, n)
+    svocab = keep(summary_vocabulary(corpus_df, params, grams, n))
     tfidf = summary_tfidf(corpus_df, params, svocab, grams)
     blocks = stack_blocks(tcounts, tfidf, metadata_long(corpus_df))
     normalized = normalize_blocks(blocks)
