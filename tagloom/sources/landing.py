@@ -63,10 +63,12 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     # Read as the first element of a list.  A new marker comes second, and only if the body is one
     # value with nothing after it.
     marker = uuid.uuid4().hex
-    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{marker}"]')))
-    v = F.when(F.try_variant_get(listed, "$[1]", "string") == marker, F.variant_get(listed, "$[0]", "variant"))
-    parsed = objects.select("object_key", "stored_at", "body",
-                            key_work_id(F.col("object_key")).alias("key_id"), v.alias("v"))
+    listed = objects.select("object_key", "stored_at", "body", key_work_id(F.col("object_key")).alias("key_id"),
+                            F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(f',"{marker}"]'))).alias("listed"))
+    v = F.when(F.try_variant_get("listed", "$[1]", "string") == marker, F.variant_get("listed", "$[0]", "variant"))
+    # The generator keeps the optimizer from moving filters on the reason or the fields below it, where
+    # each of their terms would parse the body again.
+    parsed = listed.select("object_key", "stored_at", "body", "key_id", F.explode(F.array(v)).alias("v"))
     is_object = F.col("v").isNotNull() & F.btrim(F.col("body"), F.lit(" \t\n\r")).startswith("{")
     wid_kind = F.schema_of_variant(F.variant_get("v", "$.work_id", "variant"))
     wid = F.try_variant_get("v", "$.work_id", "bigint")

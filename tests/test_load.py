@@ -194,3 +194,10 @@ def test_load_keeps_earlier_rejects(spark, start, scratch):
     assert sorted(r.object_key for r in store.read("quarantine").collect()) == ["works/2.json", "works/3.json"]
     store = LD.load_job(spark, objects(spark, [("works/1.json", AS_OF, record(kudos=12))]), start, scratch, AS_OF)
     assert store.read("quarantine").count() == 2 and store.read("works").first().kudos == 12
+
+
+def test_filtered_records_are_parsed_once(spark):
+    valid = L.parse_objects(objects(spark, [("works/1.json", AS_OF, record(authors="ann"))])).where("reason is null")
+    authors = valid.select("work_id", "authors")
+    assert [tuple(r) for r in authors.collect()] == [(1, "ann")]
+    assert authors._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
