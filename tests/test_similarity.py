@@ -185,3 +185,12 @@ def test_each_seed_is_passed_on_for_few_shares_of_the_items(spark, dense):
     assert [S.item_shares(parts, 12) for parts in (1, 5, 12, 13, 600)] == [12, 2, 1, 3, 1]
     found = S.score_pairs(df.repartition(40), df.repartition(40), "dense", top_k=2, tile_rows=1, sent_seeds=0)
     assert found.count() <= 2 * len(ids) * 3
+
+
+def test_a_table_that_meets_itself_is_written_once(monkeypatch, sparse):
+    _, _, df = sparse
+    written, packed = [], S.packed
+    monkeypatch.setattr(S, "packed", lambda rows, name, *rest: written.append(name) or packed(rows, name, *rest))
+    own = sorted(S.top_neighbours(df, df, "sparse", 3, tile_rows=8, sent_seeds=0).collect())
+    assert written == ["items"]
+    assert own == sorted(S.top_neighbours(df.select("*"), df, "sparse", 3, tile_rows=8, sent_seeds=0).collect())
